@@ -6,20 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import metrics
 from bazaar.sources.files import read_table
+from bazaar.sources.tables import ensure_database, replace_sorted
+
+
+def _written(df: DataFrame, database: str | None, table: str, key: str) -> DataFrame:
+    """Write ``df`` as ``database.table`` (replacing it) when a database is given; return ``df``."""
+    if database is not None:
+        ensure_database(df.sparkSession, database)
+        replace_sorted(df, f"`{database}`.`{table}`", key)
+    return df
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
-def payment_totals_by_type(spark: SparkSession, root: str) -> DataFrame:
-    """Payments and amount per type, exact repeats removed."""
-    return metrics.payment_totals_by_type(*_t(spark, root, "order_payments"))
+def payment_totals_by_type(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Payments and amount per type, exact repeats removed; written to ``total_payment_by_type``."""
+    df = metrics.payment_totals_by_type(*_t(spark, root, "order_payments"))
+    return _written(df, database, "total_payment_by_type", "payment_type")
 
 
-def top_transactions_overall(spark: SparkSession, root: str) -> DataFrame:
-    """The ten largest payments."""
-    return metrics.top_transactions_overall(*_t(spark, root, "order_payments"))
+def top_transactions_overall(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """The ten largest payments; written to ``overall_top_transactions``."""
+    df = metrics.top_transactions_overall(*_t(spark, root, "order_payments"))
+    return _written(df, database, "overall_top_transactions", "rank")
 
 
 def average_delivery_delay(spark: SparkSession, root: str) -> DataFrame:

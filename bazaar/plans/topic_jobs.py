@@ -52,3 +52,52 @@ def landing_csv_to_tables(spark: SparkSession, root: str) -> DataFrame:
 def csv_line_audit(spark: SparkSession, root: str) -> DataFrame:
     """Line classes per landing CSV file."""
     return landing.csv_line_audit(read_table(spark, root, "csv_lines"))
+
+
+def merge_order_updates_in_place(spark: SparkSession, root: str, table: str, buckets: int = 64) -> DataFrame:
+    """Create the current-state orders table at ``table`` if absent, merge the topic into it, read it back."""
+    from bazaar.sources import upserts
+
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(table)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        upserts.create_orders_table(read_table(spark, root, "shop_orders"), table, buckets)
+    upserts.upsert_orders(spark, table, topics.decode_topic(_messages(spark, root), "orders"), buckets)
+    return upserts.read_orders_table(spark, table)
+
+
+def resume_topic_read_committed(spark: SparkSession, root: str, commit_log: str) -> DataFrame:
+    """Fact-topic messages after the positions in ``commit_log``; records the new positions."""
+    from bazaar.sources.commits import resume_and_commit
+
+    return resume_and_commit(spark, _messages(spark, root), commit_log)
+
+
+def write_quarantine(spark: SparkSession, root: str, database: str, location: str) -> DataFrame:
+    """Write bad messages and orphan items to quarantine tables; return the bad messages."""
+    from bazaar.operators import reports
+    from bazaar.sources.tables import ensure_database, replace_sorted
+
+    ensure_database(spark, database, location)
+    bad = topics.quarantine_bad_messages(_messages(spark, root))
+    replace_sorted(bad, f"`{database}`.`bad_messages`", ["topic", "partition", "offset"], f"{location}/bad_messages")
+    orphans = reports.orphan_item_audit(
+        read_table(spark, root, "order_items"), read_table(spark, root, "shop_orders"),
+        read_table(spark, root, "products"), read_table(spark, root, "sellers"),
+    )
+    replace_sorted(orphans, f"`{database}`.`orphan_items`", "order_id", f"{location}/orphan_items")
+    return spark.table(f"`{database}`.`bad_messages`")
+
+
+def write_landing_tables(spark: SparkSession, root: str, database: str, location: str) -> dict[str, DataFrame]:
+    """Create the landed customers and sellers tables, and the line quarantine, only if absent."""
+    from bazaar.sources.tables import ensure_database
+
+    ensure_database(spark, database, location)
+    parts = landing.landing_csv_to_tables(read_table(spark, root, "csv_lines"))
+    out = {}
+    for name, df in parts.items():
+        table = f"`{database}`.`landed_{name}`"
+        df.write.mode("ignore").option("path", f"{location}/landed_{name}").saveAsTable(table)
+        out[name] = spark.table(table)
+    return out

@@ -9,6 +9,8 @@ returns the job's result as a batch DataFrame over what the sink holds.
 * ``stream_approx_hourly_buyers`` keeps a streaming aggregate in the state
   store and writes each epoch's complete result to its own folder; readers
   take the latest complete epoch.
+* ``stream_order_upserts`` merges each micro-batch into a bucketed
+  current-state table (``bazaar.sources.upserts``); a replay is idempotent.
 * Results that must count late messages however late read the landed fact
   stream and merge at read time (``bazaar.streaming.merge``).
 
@@ -30,6 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 from bazaar.schemas import MESSAGES
 from bazaar.session import job_dir
 from bazaar.sources.files import read_table, table_path
+from bazaar.sources.topics import decode_topic
+from bazaar.sources.upserts import create_orders_table, read_orders_table, upsert_orders
 from bazaar.streaming import merge, transforms
 
 
@@ -177,9 +181,37 @@ def stream_order_status_transitions(spark: SparkSession, root: str, work: str |
     return merge.status_transitions(land_facts(spark, root, work, "stream_order_status_transitions"))
 
 
+def run_order_upserts(
+    messages: DataFrame, table: str, checkpoint: str, buckets: int = 64, trigger: dict | None = None, wait: bool = True
+) -> StreamingQuery:
+    """Merge every micro-batch of order messages into the current-state table at ``table``.
+
+    A replayed batch merges to the same rows, so the sink is idempotent.
+    """
+    spark = messages.sparkSession
+    decoded = decode_topic(messages, "orders")
+
+    def merge_batch(batch: DataFrame, epoch: int) -> None:
+        upsert_orders(spark, table, batch, buckets)
+
+    q = (
+        decoded.writeStream.foreachBatch(merge_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+    if wait:
+        q.awaitTermination()
+    return q
+
+
 def stream_order_upserts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """The current state of every order on the topic."""
-    return merge.current_orders(land_facts(spark, root, work, "stream_order_upserts"))
+    """The current state of every order on the topic, kept by merging each micro-batch."""
+    base = work or job_dir(spark, "stream_order_upserts")
+    table = f"{base}/orders"
+    create_orders_table(read_table(spark, root, "shop_orders").limit(0), table)
+    run_order_upserts(message_stream(spark, table_path(root, "topic_messages")), table, f"{base}/checkpoint")
+    return read_orders_table(spark, table)
 
 
 def stream_category_hourly_sales(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
