@@ -228,3 +228,12 @@ def city_name_normalize(customers: DataFrame) -> DataFrame:
             F.countDistinct("customer_city").alias("n_spellings"),
         )
     )
+
+
+CITY_NAME_NORMALIZE_SQL = r"""
+SELECT trim(regexp_replace(lower(strip_accents(customer_city)), '\s+', ' ', 'g')) AS city_key,
+       upper(trim(customer_state)) AS state_key,
+       count(*) AS n_customers, count(DISTINCT customer_city) AS n_spellings
+FROM customers WHERE customer_city IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -29,6 +29,7 @@ CASES = [
     (rule_jobs.orphan_item_audit, reports.ORPHAN_ITEM_AUDIT_SQL),
     (rule_jobs.payment_reconciliation, reports.PAYMENT_RECONCILIATION_SQL),
     (rule_jobs.order_milestone_violations, reports.ORDER_MILESTONE_VIOLATIONS_SQL),
+    (rule_jobs.city_name_normalize, reports.CITY_NAME_NORMALIZE_SQL),
 ]
 
 
