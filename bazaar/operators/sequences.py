@@ -30,33 +30,33 @@ def previous_within(
     """``df`` plus ``_prev_tie`` and ``_prev_ts`` of each row's predecessor within the horizon.
 
     Rows whose predecessor is further away (or who have none) get nulls.
-    Rows with a null time are dropped.
+    Rows with a null time are dropped. One window pass over (key, bucket)
+    yields each row's in-bucket predecessor and marks each bucket's last row;
+    those last rows, shifted one bucket on, are joined back on (key, bucket),
+    so both sides reuse the window's shuffle.
     """
     h = int(round(horizon_seconds * _MICROS))
     base = df.filter(F.col(ts).isNotNull()).withColumn(
         "_b", F.floor(F.unix_micros(F.col(ts)) / F.lit(max(h, 1))).cast("bigint")
     )
     w = Window.partitionBy(key, "_b").orderBy(ts, tie)
-    lagged = base.withColumn("_lag_tie", F.lag(tie).over(w)).withColumn("_lag_ts", F.lag(ts).over(w))
-    last = (
-        base.groupBy(key, "_b")
-        .agg(F.max(F.struct(F.col(ts).alias("t"), F.col(tie).alias("k"))).alias("_last"))
-        .select(key, (F.col("_b") + 1).alias("_b"), "_last")
+    lagged = (
+        base.withColumn("_lag_tie", F.lag(tie).over(w))
+        .withColumn("_lag_ts", F.lag(ts).over(w))
+        .withColumn("_is_last", F.lead(ts).over(w).isNull())
     )
-    firsts = (
-        lagged.filter(F.col("_lag_ts").isNull())
-        .join(last, [key, "_b"], "left")
-        .withColumn("_prev_tie", F.col("_last.k"))
-        .withColumn("_prev_ts", F.col("_last.t"))
-        .drop("_last")
+    last = lagged.filter("_is_last").select(
+        key, (F.col("_b") + 1).alias("_b"), F.col(ts).alias("_last_ts"), F.col(tie).alias("_last_tie")
     )
-    rest = lagged.filter(F.col("_lag_ts").isNotNull()).withColumn("_prev_tie", F.col("_lag_tie")).withColumn(
-        "_prev_ts", F.col("_lag_ts")
-    )
-    both = firsts.unionByName(rest).drop("_lag_tie", "_lag_ts", "_b")
-    near = (F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev_ts"))) <= F.lit(h)
-    return both.withColumn("_prev_tie", F.when(near, F.col("_prev_tie"))).withColumn(
-        "_prev_ts", F.when(near, F.col("_prev_ts"))
+    joined = lagged.join(last, [key, "_b"], "left")
+    in_bucket = F.col("_lag_ts").isNotNull()
+    prev_ts = F.when(in_bucket, F.col("_lag_ts")).otherwise(F.col("_last_ts"))
+    prev_tie = F.when(in_bucket, F.col("_lag_tie")).otherwise(F.col("_last_tie"))
+    near = (F.unix_micros(F.col(ts)) - F.unix_micros(prev_ts)) <= F.lit(h)
+    return joined.select(
+        *df.columns,
+        F.when(near, prev_tie).alias("_prev_tie"),
+        F.when(near, prev_ts).alias("_prev_ts"),
     )
 
 
