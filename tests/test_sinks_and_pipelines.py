@@ -140,3 +140,21 @@ def test_published_messages_decode_back_to_rows(spark, root):
         ])
         assert back.exceptAll(trunc).count() == 0 and trunc.exceptAll(back).count() == 0
     msgs.unpersist()
+
+
+def test_source_and_sink_jobs_keep_every_row(spark, root):
+    from bazaar.plans import io_jobs
+
+    assert io_jobs.file_scan(spark, root).count() == read_table(spark, root, "customers").count()
+    counts = {r.dataset: r.n_rows for r in io_jobs.load_datasets(spark, root).collect()}
+    assert counts == {n: read_table(spark, root, n).count() for n in ENTITY_SCHEMAS}
+    assert io_jobs.topic_publish(spark, root).count() == read_table(spark, root, "order_payments").count()
+    live = rules.filter_orders(read_table(spark, root, "shop_orders"))
+    appended = io_jobs.table_append(spark, root)
+    assert appended.exceptAll(live).count() == 0 and live.exceptAll(appended).count() == 0
+    lines = read_table(spark, root, "csv_lines").filter(F.col("file_name").startswith("landing/customers/"))
+    raw = io_jobs.external_text_table(spark, root)
+    clean = io_jobs.ctas_drop_header_rows(spark, root)
+    assert raw.count() <= lines.count()
+    assert clean.filter(F.col("customer_id") == "customer_id").count() == 0
+    assert clean.count() == raw.filter(F.col("customer_id").isNotNull() & (F.col("customer_id") != "customer_id")).count()
