@@ -1,8 +1,9 @@
 """Money arithmetic.
 
 Amounts are doubles. ``round2`` rounds half up on the shortest decimal text
-of the double (Spark's ``round`` on DOUBLE), so 0.95 * 0.70 = 0.6649999...
-reads as 0.665 only if that is its shortest text; it is not, so it gives 0.66.
+that reads back as the double (Spark's ``round`` on DOUBLE). For example
+0.70 * 0.95 is the double whose shortest text is 0.6649999999999999, so it
+rounds to 0.66, where exact decimal arithmetic would give 0.67.
 """
 
 from __future__ import annotations
