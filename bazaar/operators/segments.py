@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import utc_day_number
 from bazaar.operators import metrics
-from bazaar.operators.ranking import count_below
+from bazaar.operators.ranking import count_below_many, cut_point_aggs, cut_points_from
 
 
 def rfm_base(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Persons with a purchase: ``recency_days`` (days before the day after the last
     purchase of anyone), ``n_orders`` and ``lifetime_value``."""
-    clv = metrics.customer_lifetime_value(orders, items, customers).filter(
-        F.col("last_purchase").isNotNull()
+    clv = (
+        metrics.customer_lifetime_value(orders, items, customers)
+        .filter(F.col("last_purchase").isNotNull())
+        .withColumn("_ld", utc_day_number("last_purchase"))
+        .checkpoint()
     )
-    last_day = clv.agg(F.max(utc_day_number("last_purchase")).alias("d")).first()["d"]
-    ref = (last_day or 0) + 1
-    return clv.withColumn("recency_days", (F.lit(ref) - utc_day_number("last_purchase")).cast("int"))
+    ref = (clv.agg(F.max("_ld")).first()[0] or 0) + 1
+    return clv.withColumn("recency_days", (F.lit(ref) - F.col("_ld")).cast("int")).drop("_ld")
 
 
 def _score(below: str, n: int):
@@ -29,22 +31,32 @@ def customer_rfm_segments(orders: DataFrame, items: DataFrame, customers: DataFr
     """Recency, frequency and spend scores 1-5 per person, relative to all persons.
 
     A score is 1 + floor(5 * persons strictly worse / N); equal values share
-    it. Counts of strictly worse persons are exact (see ``count_below``).
+    it. Counts of strictly worse persons are exact (see ``count_below_many``).
+    A person with strictly greater recency has a strictly earlier last
+    purchase day, so recency ranks are ranks of that day. The person table is
+    checkpointed once; N, the reference day and all cut points come from one
+    aggregate over it.
     """
-    base = rfm_base(orders, items, customers).checkpoint()
-    n = base.count()
-    scored = (
-        count_below(base.withColumn("_neg_recency", -F.col("recency_days")), "_neg_recency", "_r")
-        .transform(lambda d: count_below(d, "n_orders", "_f"))
-        .transform(lambda d: count_below(d, "lifetime_value", "_m"))
+    clv = (
+        metrics.customer_lifetime_value(orders, items, customers)
+        .filter(F.col("last_purchase").isNotNull())
+        .withColumn("_ld", utc_day_number("last_purchase"))
+        .checkpoint()
     )
+    measures = {"_ld": "_r", "n_orders": "_f", "lifetime_value": "_m"}
+    stats = clv.agg(F.max("_ld").alias("_max"), F.count(F.lit(1)).alias("_n"), *cut_point_aggs(list(measures))).first()
+    n, ref = stats["_n"], (stats["_max"] or 0) + 1
+    scored = count_below_many(clv, measures, cuts=cut_points_from(stats, list(measures)))
     return scored.select(
         "customer_unique_id",
-        "recency_days",
+        (F.lit(ref) - F.col("_ld")).cast("int").alias("recency_days"),
         _score("_r", n).alias("r_score"),
         _score("_f", n).alias("f_score"),
         _score("_m", n).alias("m_score"),
-    ).withColumn("segment", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")))
+    ).withColumn(
+        "segment",
+        F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")),
+    )
 
 
 def customer_rfm_segments_sql() -> str:
@@ -92,7 +104,7 @@ def customer_kmeans_segments(
         F.col("recency_days").cast("double").alias("_r"),
         F.log1p(F.col("n_orders").cast("double")).alias("_f"),
         F.log1p(F.greatest(F.col("lifetime_value"), F.lit(0.0))).alias("_m"),
-    )
+    ).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
