@@ -48,9 +48,11 @@ FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1
 def top_transactions_overall(payments: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest distinct payments with a fixed tie order.
 
-    ``orderBy(...).limit(k)`` plans as a per-partition top-k merged once, so
-    no global sort of the payments happens; the rank is numbered over the
-    ``k`` survivors only.
+    The ``k``-th largest distinct amount is found first from one column
+    (deduplicated map-side, then a per-partition top-k), so only payments at
+    or above it (a filter pushed into the scan) are deduplicated and ordered:
+    at least ``k`` distinct rows reach that amount, and no row of the answer
+    is below it. The rank is numbered over the ``k`` survivors only.
     """
     order = [
         F.col("payment_value").desc(),
@@ -59,12 +61,14 @@ def top_transactions_overall(payments: DataFrame, k: int = 10) -> DataFrame:
         F.col("payment_type").asc_nulls_last(),
         F.col("payment_installments").asc(),
     ]
-    top = (
-        rules.dedupe_payments_whole_row(payments)
-        .filter(F.col("payment_value").isNotNull())
-        .orderBy(*order)
-        .limit(k)
+    valued = payments.filter(F.col("payment_value").isNotNull())
+    floor = (
+        valued.select("payment_value").distinct().orderBy(F.desc("payment_value")).limit(k)
+        .agg(F.min("payment_value")).first()[0]
     )
+    if floor is not None:
+        valued = valued.filter(F.col("payment_value") >= F.lit(floor))
+    top = rules.dedupe_payments_whole_row(valued).orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         "rank", *PAYMENT_COLUMNS
     )
