@@ -616,3 +616,54 @@ SELECT coalesce(hv.order_id, rr.order_id) AS order_id, hv.order_id IS NOT NULL A
        rr.order_id IS NOT NULL AS rapid_repeat, rr.gap_seconds
 FROM hv FULL OUTER JOIN rr ON hv.order_id = rr.order_id
 """
+
+
+# --- lifecycle and payment profiles ------------------------------------------
+
+
+def order_status_funnel(orders: DataFrame) -> DataFrame:
+    """Per UTC purchase month: orders placed and how many reached approval, the carrier and the buyer.
+
+    Reaching a milestone means its date is present, whatever the status says.
+    """
+    month = F.trunc(utc_date("order_purchase_timestamp"), "month")
+    return (
+        orders.filter(F.col("order_purchase_timestamp").isNotNull())
+        .groupBy(month.alias("purchase_month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_orders"),
+            F.count("order_approved_at").alias("n_approved"),
+            F.count("order_delivered_carrier_date").alias("n_shipped"),
+            F.count("order_delivered_customer_date").alias("n_delivered"),
+        )
+        .withColumn("delivered_share", F.col("n_delivered") / F.col("n_orders"))
+    )
+
+
+ORDER_STATUS_FUNNEL_SQL = f"""
+SELECT CAST(date_trunc('month', {S.utc_date('order_purchase_timestamp')}) AS DATE) AS purchase_month,
+       count(*) AS n_orders, count(order_approved_at) AS n_approved,
+       count(order_delivered_carrier_date) AS n_shipped, count(order_delivered_customer_date) AS n_delivered,
+       count(order_delivered_customer_date) / count(*) AS delivered_share
+FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
+"""
+
+
+def payment_installment_profile(payments: DataFrame) -> DataFrame:
+    """Per payment type and installment count: payments, total and mean amount (exact repeats once)."""
+    return (
+        rules.dedupe_payments_whole_row(payments)
+        .groupBy("payment_type", "payment_installments")
+        .agg(
+            F.count(F.lit(1)).alias("n_payments"),
+            F.sum("payment_value").alias("total_value"),
+            F.avg("payment_value").alias("avg_value"),
+        )
+    )
+
+
+PAYMENT_INSTALLMENT_PROFILE_SQL = """
+SELECT payment_type, payment_installments, count(*) AS n_payments, sum(payment_value) AS total_value,
+       avg(payment_value) AS avg_value
+FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1, 2
+"""

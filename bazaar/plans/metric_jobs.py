@@ -116,3 +116,13 @@ def top_categories(spark: SparkSession, root: str) -> DataFrame:
 def fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Orders flagged by either fraud signal."""
     return metrics.fraud_alerts(*_t(spark, root, "shop_orders", "order_payments", "customers"))
+
+
+def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly orders and how many reached each milestone."""
+    return metrics.order_status_funnel(*_t(spark, root, "shop_orders"))
+
+
+def payment_installment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Payments per type and installment count."""
+    return metrics.payment_installment_profile(*_t(spark, root, "order_payments"))

@@ -30,6 +30,8 @@ CASES = [
     (metric_jobs.customer_purchase_sessions, metrics.CUSTOMER_PURCHASE_SESSIONS_SQL),
     (metric_jobs.top_categories, metrics.TOP_CATEGORIES_SQL),
     (metric_jobs.fraud_alerts, metrics.FRAUD_ALERTS_SQL),
+    (metric_jobs.order_status_funnel, metrics.ORDER_STATUS_FUNNEL_SQL),
+    (metric_jobs.payment_installment_profile, metrics.PAYMENT_INSTALLMENT_PROFILE_SQL),
 ]
 
 
