@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import rules
 from bazaar.operators import sqltext as S
+from bazaar.session import checkpointed
 
 
 def live_baskets(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def frequent_itemsets(orders: DataFrame, items: DataFrame, min_count: int | None
     """
     from pyspark.ml.fpm import FPGrowth
 
-    pairs = live_baskets(orders, items).checkpoint()
+    pairs = checkpointed(live_baskets(orders, items))
     n_baskets = pairs.select("order_id").distinct().count()
     if min_count is None:
         min_count = max(2, math.ceil(n_baskets / 10000))

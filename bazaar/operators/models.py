@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bazaar.functions import seconds_between, utc_day_number
 from bazaar.operators import rules
 from bazaar.operators.reports import distinct_items
+from bazaar.session import checkpointed
 
 
 # --- late delivery -----------------------------------------------------------
@@ -78,12 +79,12 @@ def late_delivery_model(
     from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = late_delivery_features(orders, items, customers, sellers, products).withColumn(
+    feats = checkpointed(late_delivery_features(orders, items, customers, sellers, products).withColumn(
         "split",
         F.when(F.col("is_late").isNull(), "unlabeled")
         .when((F.abs(F.xxhash64("order_id")) % 1000) < int(test_share * 1000), "test")
         .otherwise("train"),
-    ).checkpoint()
+    ))
     numeric = ["promised_days", "purchase_hour", "purchase_dow", "n_items", "items_price", "items_freight", "n_sellers", "weight_g"]
     pipeline = Pipeline(
         stages=[

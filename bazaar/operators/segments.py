@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from bazaar.functions import utc_day_number
 from bazaar.operators import metrics
 from bazaar.operators.ranking import count_below_many, cut_point_aggs, cut_points_from
+from bazaar.session import checkpointed
 
 
 def rfm_base(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Persons with a purchase: ``recency_days`` (days before the day after the last
     purchase of anyone), ``n_orders`` and ``lifetime_value``."""
-    clv = (
+    clv = checkpointed(
         metrics.customer_lifetime_value(orders, items, customers)
         .filter(F.col("last_purchase").isNotNull())
         .withColumn("_ld", utc_day_number("last_purchase"))
-        .checkpoint()
     )
     ref = (clv.agg(F.max("_ld")).first()[0] or 0) + 1
     return clv.withColumn("recency_days", (F.lit(ref) - F.col("_ld")).cast("int")).drop("_ld")
@@ -37,11 +37,10 @@ def customer_rfm_segments(orders: DataFrame, items: DataFrame, customers: DataFr
     checkpointed once; N, the reference day and all cut points come from one
     aggregate over it.
     """
-    clv = (
+    clv = checkpointed(
         metrics.customer_lifetime_value(orders, items, customers)
         .filter(F.col("last_purchase").isNotNull())
         .withColumn("_ld", utc_day_number("last_purchase"))
-        .checkpoint()
     )
     measures = {"_ld": "_r", "n_orders": "_f", "lifetime_value": "_m"}
     stats = clv.agg(F.max("_ld").alias("_max"), F.count(F.lit(1)).alias("_n"), *cut_point_aggs(list(measures))).first()
@@ -104,7 +103,8 @@ def customer_kmeans_segments(
         F.col("recency_days").cast("double").alias("_r"),
         F.log1p(F.col("n_orders").cast("double")).alias("_f"),
         F.log1p(F.greatest(F.col("lifetime_value"), F.lit(0.0))).alias("_m"),
-    ).checkpoint()
+    )
+    base = checkpointed(base)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),

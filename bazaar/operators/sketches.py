@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from bazaar.functions import utc_date
 from bazaar.operators import metrics
 from bazaar.operators.reports import distinct_items
+from bazaar.session import checkpointed
 
 
 def approx_daily_unique_buyers(orders: DataFrame, customers: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -93,7 +94,7 @@ def approx_top_sellers(items: DataFrame, share: float = 0.01, counters: int = 20
     summaries = items.select("seller_id").mapInPandas(
         lambda it: _misra_gries(it, counters), "seller_id string, c long"
     )
-    merged = summaries.groupBy("seller_id").agg(F.sum("c").alias("c")).checkpoint()
+    merged = checkpointed(summaries.groupBy("seller_id").agg(F.sum("c").alias("c")))
     kth = merged.orderBy(F.desc("c")).limit(counters + 1).agg(F.count(F.lit(1)).alias("m"), F.min("c").alias("c")).first()
     cut = kth["c"] if kth["m"] > counters else 0
     slack = n / (counters + 1)

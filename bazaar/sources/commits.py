@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.schemas import FACT_TOPIC_SCHEMAS
+from bazaar.session import checkpointed
 from bazaar.sources import topics
 
 COMMIT_SCHEMA = "topic string, partition int, committed bigint"
@@ -53,6 +54,6 @@ def resume_and_commit(
     The returned frame is checkpointed, so what was recorded is exactly what
     it holds even if the topic grows meanwhile.
     """
-    read = topics.resume_topic_read(messages, read_commits(spark, path), topic_names).checkpoint()
+    read = checkpointed(topics.resume_topic_read(messages, read_commits(spark, path), topic_names))
     record_commits(read, path)
     return read

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.schemas import ORDERS
+from bazaar.session import checkpointed
 
 ORDER_COLUMNS = [f.name for f in ORDERS.fields]
 POSITION = ["_msg_ts", "_msg_partition", "_msg_offset"]
@@ -68,13 +69,13 @@ def create_orders_table(orders: DataFrame, path: str, buckets: int = 64) -> None
 
 def upsert_orders(spark: SparkSession, path: str, decoded_orders: DataFrame, buckets: int = 64) -> None:
     """Merge decoded order messages into the table at ``path`` in place."""
-    updates = _latest(with_position(decoded_orders)).withColumn(BUCKET, _bucket(buckets)).checkpoint()
+    updates = checkpointed(_latest(with_position(decoded_orders)).withColumn(BUCKET, _bucket(buckets)))
     touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
     if not touched:
         return
     current = spark.read.schema(TABLE_SCHEMA).parquet(path).filter(F.col(BUCKET).isin(touched)).select(*ORDER_COLUMNS, *POSITION, BUCKET)
     merged = _latest(current.drop(BUCKET).unionByName(updates.drop(BUCKET))).withColumn(BUCKET, _bucket(buckets))
-    _write_buckets(merged.checkpoint(), path)
+    _write_buckets(checkpointed(merged), path)
 
 
 def read_orders_table(spark: SparkSession, path: str) -> DataFrame:
