@@ -96,19 +96,19 @@ def test_frequent_itemsets_match_brute_force(spark, data_dir):
     assert all(len(k) >= 1 for k in got)
 
 
-def test_late_delivery_model_beats_base_rate_on_held_out(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.1")
-    scored = A.late_delivery_model(spark, root).filter(F.col("split") == "test")
-    rows = scored.select("is_late", "p_late").collect()
-    assert rows and all(0.0 <= r.p_late <= 1.0 for r in rows)
-    base = sum(r.is_late for r in rows) / len(rows)
-
-    def clip(p):
-        return min(max(p, 1e-9), 1 - 1e-9)
+def test_late_delivery_model_ranks_held_out_orders(spark, data_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    model_ll = -sum(math.log(clip(r.p_late)) if r.is_late else math.log(1 - clip(r.p_late)) for r in rows)
-    base_ll = -sum(math.log(clip(base)) if r.is_late else math.log(1 - clip(base)) for r in rows)
-    assert model_ll <= base_ll * 1.02
+    root = os.path.join(data_dir, "sf0.1")
+    scored = A.late_delivery_model(spark, root)
+    test = scored.filter(F.col("split") == "test")
+    assert test.count() > 0
+    assert scored.filter((F.col("p_late") < 0) | (F.col("p_late") > 1)).count() == 0
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p_late", labelCol="is_late").evaluate(test)
+    assert auc > 0.7
+    labelled = scored.filter(F.col("is_late").isNotNull()).count()
+    assert scored.filter(F.col("split") == "unlabeled").filter(F.col("is_late").isNotNull()).count() == 0
+    assert labelled == scored.filter(F.col("split") != "unlabeled").count()
 
 
 def test_kmeans_assigns_every_person(spark, root):

@@ -40,3 +40,16 @@ CASES = [
 def test_metric_matches_sql(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)
     assert_same(job(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0].__name__ in {
+    "daily_sales_trend", "monthly_cohort_retention", "average_delivery_delay", "order_status_funnel"}],
+    ids=lambda c: getattr(c, "__name__", "sql"))
+def test_dates_do_not_depend_on_session_time_zone(spark, data_dir, job, sql):
+    root = os.path.join(data_dir, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert_same(job(spark, root), duck(root), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
