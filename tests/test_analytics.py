@@ -133,3 +133,41 @@ def test_anomaly_scores_cover_every_distinct_payment(spark, root):
     n = duck(root).execute("SELECT count(*) FROM (SELECT DISTINCT * FROM order_payments)").fetchall()[0][0]
     assert out.count() == n
     assert out.filter(F.col("anomaly_score").isNull() | (F.col("anomaly_score") < 0)).count() == 0
+
+
+def test_anomaly_score_flags_an_outlier_payment(spark):
+    from bazaar.operators import models
+    from bazaar.schemas import ORDER_ITEMS, ORDER_PAYMENTS
+
+    # Made-up payments: fifty ordinary card payments matching their baskets, one far too large.
+    pays = [(f"o{i}", 1, "credit_card", 2, 100.0 + i % 5) for i in range(50)] + [("big", 1, "credit_card", 2, 9000.0)]
+    items = [(f"o{i}", 1, "p", "s", None, 90.0 + i % 5, 10.0) for i in range(50)] + [("big", 1, "p", "s", None, 95.0, 5.0)]
+    out = models.payment_anomaly_scores(
+        spark.createDataFrame(pays + [pays[0]], ORDER_PAYMENTS), spark.createDataFrame(items, ORDER_ITEMS)
+    ).collect()
+    assert len(out) == 51
+    top = max(out, key=lambda r: r.anomaly_score)
+    assert top.order_id == "big" and top.paid_ratio == 90.0
+
+
+def test_forecast_of_a_constant_series_is_exact(spark):
+    import datetime as dt
+
+    from bazaar.operators import models
+    from bazaar.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
+
+    start = dt.datetime(2023, 1, 1)
+    # Made-up sales: one 10.0 item every hour for ten days in one category.
+    orders = [(f"o{h}", "c", "delivered", start + dt.timedelta(hours=h, minutes=7)) + (None,) * 4 for h in range(240)]
+    items = [(f"o{h}", 1, "p", "s", None, 10.0, 1.0) for h in range(240)]
+    products = [("p", "toys") + (None,) * 7]
+    out = models.category_sales_forecast(
+        spark.createDataFrame(orders, ORDERS), spark.createDataFrame(items, ORDER_ITEMS), spark.createDataFrame(products, PRODUCTS)
+    ).collect()
+    assert len(out) == 240
+    for r in out:
+        h = int((r.window_start - start).total_seconds() // 3600)
+        if h >= 167:
+            assert r.forecast_next_hour == pytest.approx(10.0) and r.forecast_next_day == pytest.approx(240.0)
+        if r.actual_next_day is not None:
+            assert r.actual_next_day == pytest.approx(240.0) and h + 24 <= 239
