@@ -24,18 +24,21 @@ from pyspark.sql import types as T
 from bazaar.schemas import FACT_TOPIC_SCHEMAS
 
 JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
+JSON_OPTIONS_MICROS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 DECODE_OPTIONS = {"timeZone": "UTC"}
 
 
 # --- encode and publish ------------------------------------------------------
 
 
-def json_encode(df: DataFrame, topic: str | None = None) -> DataFrame:
+def json_encode(df: DataFrame, topic: str | None = None, micros: bool = False) -> DataFrame:
     """One keyless JSON message per row: ``topic, key, value``.
 
-    Null columns are omitted; times are UTC ISO-8601 with milliseconds and 'Z'.
+    Null columns are omitted; times are UTC ISO-8601 with 'Z' and milliseconds
+    (sub-millisecond digits truncated), or microseconds with ``micros=True``.
     """
-    value = F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS).cast("binary")
+    options = JSON_OPTIONS_MICROS if micros else JSON_OPTIONS
+    value = F.to_json(F.struct(*[F.col(c) for c in df.columns]), options).cast("binary")
     cols = [] if topic is None else [F.lit(topic).alias("topic")]
     return df.select(*cols, F.lit(None).cast("binary").alias("key"), value.alias("value"))
 
@@ -84,12 +87,25 @@ def value_text(value: str = "value") -> Column:
     return F.when(F.is_valid_utf8(s), s)
 
 
-def json_decode(messages: DataFrame, schema: T.StructType, keep: Iterable[str] = ()) -> DataFrame:
-    """Parse ``value`` against ``schema`` and flatten it, keeping the ``keep`` columns first."""
-    parsed = F.from_json(value_text(), schema, DECODE_OPTIONS)
+def json_decode(
+    messages: DataFrame, schema: T.StructType, keep: Iterable[str] = (), corrupt_column: str | None = None
+) -> DataFrame:
+    """Parse ``value`` against ``schema`` and flatten it, keeping the ``keep`` columns first.
+
+    With ``corrupt_column`` the raw text of a value that is not UTF-8 or not a
+    JSON object is kept in that column (null for good values), so bad
+    messages can be set aside without a second read.
+    """
+    text = value_text()
+    parsed = F.from_json(text, schema, DECODE_OPTIONS)
     keep = list(keep)
-    return messages.select(*keep, parsed.alias("_d")).select(
-        *keep, *[F.col("_d").getField(f.name).alias(f.name) for f in schema.fields]
+    extra = []
+    if corrupt_column:
+        raw = F.col("value").cast("string")
+        extra = [F.when(text.isNull() | F.json_object_keys(text).isNull(), raw).alias(corrupt_column)]
+    return messages.select(*keep, parsed.alias("_d"), *extra).select(
+        *keep, *[F.col("_d").getField(f.name).alias(f.name) for f in schema.fields],
+        *([corrupt_column] if corrupt_column else []),
     )
 
 
