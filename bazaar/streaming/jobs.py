@@ -235,3 +235,17 @@ def stream_rapid_repeat_purchases(spark: SparkSession, root: str, work: str | No
     """Orders within an hour of the same person's previous order, from the orders topic."""
     facts = land_facts(spark, root, work, "stream_rapid_repeat_purchases")
     return merge.rapid_repeats(facts, read_table(spark, root, "customers"))
+
+
+def stream_hourly_sales(spark: SparkSession, root: str, work: str | None = None, delay: str = "2 hours") -> DataFrame:
+    """Closed purchase hours of category sales from the orders and items streams, with bounded state.
+
+    An hour is emitted once the watermark passes it; messages behind the
+    watermark are dropped (see ``hourly_sales_watermarked``).
+    """
+    sink, ckpt = _folders(spark, "stream_hourly_sales", work)
+    stream = transforms.hourly_sales_watermarked(
+        message_stream(spark, table_path(root, "topic_messages")), read_table(spark, root, "products"), delay=delay
+    )
+    run_append(stream, sink, ckpt)
+    return spark.read.parquet(sink)

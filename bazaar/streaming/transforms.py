@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions import hour_window, seconds_between
+from bazaar.functions import hour_window, round2, seconds_between
 from bazaar.operators import rules
 from bazaar.schemas import ORDER_ITEMS, ORDERS
 from bazaar.sources.topics import decode_topic
@@ -118,3 +118,71 @@ def landed_facts(messages: DataFrame) -> DataFrame:
     orders = decode_topic(messages, "orders").withColumn("topic", F.lit("orders"))
     items = decode_topic(messages, "orderItems").withColumn("topic", F.lit("orderItems"))
     return orders.unionByName(items, allowMissingColumns=True).select(*FACT_COLUMNS)
+
+
+def hourly_sales_watermarked(
+    messages: DataFrame,
+    products: DataFrame | None = None,
+    by: str = "category",
+    delay: str = "2 hours",
+    item_window: str = "2 days",
+) -> DataFrame:
+    """Hourly sales from the orders and items streams with bounded state.
+
+    Both streams carry a watermark (orders on purchase time, items on message
+    time) and are deduplicated within it. An item joins its order when its
+    message arrives no earlier than the purchase and at most ``item_window``
+    after it; that bound lets Spark drop join state once the watermark
+    passes. Sums per event-time purchase hour are emitted in append mode
+    once the watermark passes the hour's end, and messages behind the
+    watermark are dropped: this is the low-latency, bounded-state form; the
+    read-time merge in ``bazaar.streaming.merge`` is the late-inclusive one.
+    ``by="category"`` sums price per product category (null and 'NULL'
+    categories dropped); ``by="customer"`` sums price plus freight per buyer
+    record.
+    """
+    orders = (
+        decode_topic(messages, "orders")
+        .filter(F.col("order_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
+        .select("order_id", "customer_id", "order_purchase_timestamp")
+        .withWatermark("order_purchase_timestamp", delay)
+        .dropDuplicatesWithinWatermark(["order_id"])
+    )
+    items = (
+        decode_topic(messages, "orderItems")
+        .filter(F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull())
+        .select(
+            F.col("order_id").alias("_item_order"),
+            "order_item_id",
+            "product_id",
+            "price",
+            "freight_value",
+            F.col("message_timestamp").alias("_item_ts"),
+        )
+        .withWatermark("_item_ts", delay)
+        .dropDuplicatesWithinWatermark(["_item_order", "order_item_id"])
+    )
+    if by == "category":
+        items = items.join(
+            products.select("product_id", "product_category_name").filter(
+                F.col("product_category_name").isNotNull() & (F.col("product_category_name") != "NULL")
+            ),
+            "product_id",
+        )
+        keys, value, out = ["product_category_name"], F.col("price"), "Total_Selling_Value"
+    elif by == "customer":
+        orders = orders.filter(F.col("customer_id").isNotNull())
+        keys, value, out = ["customer_id"], F.col("price") + F.col("freight_value"), "Total_Order_Value"
+    else:
+        raise ValueError(f"unknown grouping {by!r}")
+    joined = orders.join(
+        items,
+        (F.col("_item_order") == F.col("order_id"))
+        & (F.col("_item_ts") >= F.col("order_purchase_timestamp"))
+        & (F.col("_item_ts") <= F.col("order_purchase_timestamp") + F.expr(f"INTERVAL {item_window}")),
+    )
+    return (
+        joined.groupBy(*keys, hour_window("order_purchase_timestamp").alias("w"))
+        .agg(round2(F.sum(value)).alias(out))
+        .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), out)
+    )

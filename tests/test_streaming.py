@@ -207,3 +207,45 @@ def test_stream_rapid_repeats_match_brute_force(spark, root, work):
     got = {r.order_id: (r.customer_unique_id, r.previous_order_id, r.gap_seconds)
            for r in jobs.stream_rapid_repeat_purchases(spark, root, work).collect()}
     assert got == want
+
+
+def test_watermarked_hourly_sales_on_made_up_messages(spark, work):
+    import datetime as dt
+    import json
+
+    from bazaar.schemas import MESSAGES, PRODUCTS
+
+    t0 = dt.datetime(2023, 5, 1, 10, 15)
+
+    def msg(topic, off, ts, body):
+        return (None, json.dumps(body).encode(), topic, 0, off, ts, 0)
+
+    def order(oid, minutes):
+        t = t0 + dt.timedelta(minutes=minutes)
+        return {"order_id": oid, "customer_id": "c", "order_status": "created",
+                "order_purchase_timestamp": t.strftime("%Y-%m-%dT%H:%M:%S.000Z")}
+
+    def item(oid, n, price):
+        return {"order_id": oid, "order_item_id": n, "product_id": "p", "seller_id": "s", "price": price, "freight_value": 1.0}
+
+    # Made-up topic: two orders in the 10:00 hour, one republished, one item
+    # republished, a third order at 11:30, and a far later order and item that
+    # move both watermarks, less the join's two-day range, past those hours.
+    rows = [
+        msg("orders", 0, t0, order("a", 0)),
+        msg("orders", 1, t0, order("a", 0)),
+        msg("orders", 2, t0, order("b", 30)),
+        msg("orders", 3, t0, order("c", 75)),
+        msg("orderItems", 0, t0 + dt.timedelta(minutes=1), item("a", 1, 10.0)),
+        msg("orderItems", 1, t0 + dt.timedelta(minutes=1), item("a", 1, 10.0)),
+        msg("orderItems", 2, t0 + dt.timedelta(minutes=31), item("b", 1, 2.5)),
+        msg("orderItems", 3, t0 + dt.timedelta(minutes=80), item("c", 1, 4.0)),
+        msg("orders", 4, t0, order("z", 4320)),
+        msg("orderItems", 4, t0 + dt.timedelta(minutes=4321), item("z", 1, 1.0)),
+    ]
+    src = tempfile.mkdtemp(prefix="bazaar-src-")
+    spark.createDataFrame(rows, MESSAGES).coalesce(1).write.parquet(f"{src}/topic_messages.parquet")
+    spark.createDataFrame([("p", "toys") + (None,) * 7], PRODUCTS).write.parquet(f"{src}/products.parquet")
+    out = sorted((r.window_start.hour, r.Total_Selling_Value) for r in jobs.stream_hourly_sales(spark, src, work).collect())
+    assert out == [(10, 12.5), (11, 4.0)]
+    shutil.rmtree(src)
