@@ -445,11 +445,20 @@ WHERE rank <= 3
 
 
 def regional_sales(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Items and item value per (buyer state, seller state) of the enriched items."""
+    """Items and item value per (buyer state, seller state) of the enriched items.
+
+    Items are first summed per (order, seller), so the joins to buyers and
+    sellers move one row per pair instead of one per item; the counts and
+    sums are the same as over the enriched item rows.
+    """
+    pairs = items.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_p")
+    )
     return (
-        rules.enrich_order_items(items, orders, customers, sellers)
+        pairs.join(rules.order_buyers(orders, customers).select("order_id", "customer_state"), "order_id")
+        .join(sellers.select("seller_id", "seller_state"), "seller_id")
         .groupBy("customer_state", "seller_state")
-        .agg(F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("total_price"))
+        .agg(F.sum("_n").alias("n_items"), F.sum("_p").alias("total_price"))
     )
 
 

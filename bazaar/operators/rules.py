@@ -60,20 +60,27 @@ FILTER_ORDERS_SQL = f"SELECT * FROM shop_orders WHERE order_status IN {S.LIVE}"
 # --- enrich_order_items ------------------------------------------------------
 
 
+def order_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per order row: its buyer record's city and state (inner join on customer_id)."""
+    return orders.select("order_id", "customer_id").join(
+        customers.select("customer_id", "customer_city", "customer_state"), "customer_id"
+    )
+
+
 def enrich_order_items(
     items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame
 ) -> DataFrame:
     """Each item with its buyer's and seller's city and state (inner joins).
 
-    Orphans vanish; repeated items stay repeated. Join strategy is left to
-    Catalyst and adaptive execution, which turns a join into a broadcast only
-    when the measured size of a side is under the broadcast threshold and
-    splits a hot seller's partition when it is skewed.
+    Orphans vanish; repeated items stay repeated. Orders are joined to their
+    buyers first, an order-sized join, so item rows are shuffled only for
+    the order join and the seller join. Strategies are left to Catalyst and
+    adaptive execution, which broadcasts a side only when its measured size
+    is under the threshold and splits a hot seller's partition when skewed.
     """
     return (
         items.select("order_id", "product_id", "price", "seller_id")
-        .join(orders.select("order_id", "customer_id"), "order_id")
-        .join(customers.select("customer_id", "customer_city", "customer_state"), "customer_id")
+        .join(order_buyers(orders, customers), "order_id")
         .join(sellers.select("seller_id", "seller_city", "seller_state"), "seller_id")
         .select(
             "order_id",

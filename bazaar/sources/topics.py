@@ -122,34 +122,48 @@ def decode_topic(messages: DataFrame, topic: str, schema: T.StructType | None =
 # --- quarantine --------------------------------------------------------------
 
 
+def _fits(v: Column, name: str, dtype: T.DataType) -> Column:
+    """Whether field ``name`` of the parsed value decodes to ``dtype``."""
+    raw = F.variant_get(v, f"$.{name}", "variant")
+    kind = F.schema_of_variant(raw)
+    if isinstance(dtype, T.StringType):
+        return F.lit(True)
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
+        return (kind == "BIGINT") & F.try_variant_get(v, f"$.{name}", dtype.simpleString()).isNotNull()
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    if isinstance(dtype, T.TimestampType):
+        text = F.try_variant_get(v, f"$.{name}", "string")
+        return (kind == "STRING") & text.try_cast("timestamp").isNotNull()
+    return F.try_variant_get(v, f"$.{name}", dtype.simpleString()).isNotNull()
+
+
 def bad_message_reasons(messages: DataFrame, topic: str, schema: T.StructType | None = None) -> DataFrame:
     """Messages of ``topic`` that do not decode into a valid row, with the first reason.
 
     'malformed': not UTF-8 or not a JSON object. 'missing_key': ``order_id``
     absent, null or not text. 'bad_type': a present, non-null field whose
-    value does not decode to its column's type. Field types are read from
-    the parsed VARIANT, so text and numbers are told apart exactly.
+    value does not decode to its column's type (text for a number, a
+    fraction for an integer, a time that is not ISO-8601). Each value is
+    parsed once into a VARIANT column, whose per-field types tell text,
+    integers and fractions apart exactly; every check reads that column.
     """
     schema = schema or FACT_TOPIC_SCHEMAS[topic]
-    text = value_text()
-    v = F.try_parse_json(text)
-    decoded = F.from_json(text, schema, DECODE_OPTIONS)
+    v = F.col("_v")
 
     def raw(name: str) -> Column:
         return F.variant_get(v, f"$.{name}", "variant")
 
-    malformed = text.isNull() | F.json_object_keys(text).isNull()
-    key_type = F.schema_of_variant(raw("order_id"))
-    missing_key = raw("order_id").isNull() | (key_type != F.lit("STRING"))
+    malformed = v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT")
+    missing_key = raw("order_id").isNull() | (F.schema_of_variant(raw("order_id")) != F.lit("STRING"))
     bad = F.lit(False)
     for f in schema.fields:
         present = raw(f.name).isNotNull() & ~F.is_variant_null(raw(f.name))
-        bad = bad | (present & decoded.getField(f.name).isNull())
-    reason = (
-        F.when(malformed, "malformed").when(missing_key, "missing_key").when(bad, "bad_type")
-    )
+        bad = bad | (present & ~_fits(v, f.name, f.dataType))
+    reason = F.when(malformed, "malformed").when(missing_key, "missing_key").when(bad, "bad_type")
     return (
         messages.filter(F.col("topic") == topic)
+        .select("topic", "partition", "offset", F.try_parse_json(value_text()).alias("_v"))
         .select("topic", "partition", "offset", reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
