@@ -158,3 +158,18 @@ def test_source_and_sink_jobs_keep_every_row(spark, root):
     assert raw.count() <= lines.count()
     assert clean.filter(F.col("customer_id") == "customer_id").count() == 0
     assert clean.count() == raw.filter(F.col("customer_id").isNotNull() & (F.col("customer_id") != "customer_id")).count()
+
+
+def test_append_to_a_v2_jdbc_catalog_matches_by_name(spark):
+    # An in-memory embedded Derby database, private to this JVM, stands in for a warehouse catalog.
+    cat = f"wh{uuid.uuid4().hex[:6]}"
+    spark.conf.set(f"spark.sql.catalog.{cat}", "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+    spark.conf.set(f"spark.sql.catalog.{cat}.url", f"jdbc:derby:memory:{cat};create=true")
+    spark.conf.set(f"spark.sql.catalog.{cat}.driver", "org.apache.derby.jdbc.EmbeddedDriver")
+    spark.sql(f"CREATE TABLE {cat}.APP.DEMO (ID INT, NAME STRING)")
+    tables.table_append(spark.createDataFrame([("a", 1)], "NAME string, ID int"), f"{cat}.APP.DEMO")
+    tables.table_append(spark.createDataFrame([(2, "b")], "ID int, NAME string"), f"{cat}.APP.DEMO")
+    rows = sorted((r.ID, r.NAME) for r in spark.table(f"{cat}.APP.DEMO").collect())
+    assert rows == [(1, "a"), (2, "b")]
+    with pytest.raises(AnalysisException):
+        tables.table_append(spark.createDataFrame([(3, "c", 1.0)], "ID int, NAME string, X double"), f"{cat}.APP.DEMO")
