@@ -16,12 +16,3 @@ def round2(c: Column) -> Column:
     """Round half up to two decimals."""
     return F.round(c, 2)
 
-
-def item_value(price: str = "price", freight: str = "freight_value") -> Column:
-    """Price plus freight of an item; null when either is null."""
-    return F.col(price) + F.col(freight)
-
-
-def sum_or_null(c: Column) -> Column:
-    """Sum of the non-null values; null when there is none (Spark's ``sum``)."""
-    return F.sum(c)

@@ -140,12 +140,3 @@ def clean_first_result_tables(
         _location(spark, "clean_first_result_tables", location),
     )
 
-
-def result_row_counts(results: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, row_count`` of each result without writing it (one aggregate each)."""
-    frames = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
-              for t, df in results.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
