@@ -80,7 +80,13 @@ def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
         if len(counters) > k:
             cut = sorted(counters.values(), reverse=True)[k]
             counters = {s: c - cut for s, c in counters.items() if c > cut}
-    yield pd.DataFrame({"seller_id": list(counters.keys()), "c": list(counters.values())})
+    if counters:
+        yield pd.DataFrame(
+            {
+                "seller_id": pd.Series(list(counters.keys()), dtype="object"),
+                "c": pd.Series(list(counters.values()), dtype="int64"),
+            }
+        )
 
 
 def approx_top_sellers(items: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:

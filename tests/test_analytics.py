@@ -171,3 +171,13 @@ def test_forecast_of_a_constant_series_is_exact(spark):
             assert r.forecast_next_hour == pytest.approx(10.0) and r.forecast_next_day == pytest.approx(240.0)
         if r.actual_next_day is not None:
             assert r.actual_next_day == pytest.approx(240.0) and h + 24 <= 239
+
+
+def test_top_sellers_skip_empty_partitions(spark):
+    from bazaar.schemas import ORDER_ITEMS
+
+    # Made-up items in eight partitions, most of them empty.
+    rows = [("o", i, "p", "hot" if i % 3 else f"s{i}", None, 1.0, 1.0) for i in range(30)]
+    items = spark.createDataFrame(rows, ORDER_ITEMS).repartition(8, "order_id")
+    got = {r.seller_id: r.approx_items for r in sketches.approx_top_sellers(items).collect()}
+    assert got["hot"] == 20.0
