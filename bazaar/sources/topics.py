@@ -87,6 +87,17 @@ def value_text(value: str = "value") -> Column:
     return F.when(F.is_valid_utf8(s), s)
 
 
+def parse_once(df: DataFrame, keep: list[str], **parsed: Column) -> DataFrame:
+    """``df``'s ``keep`` columns plus each named parse, evaluated exactly once per row.
+
+    The parses come out of a one-row ``inline`` generator. Spark never pushes
+    a later filter below a generator, so a filter on a decoded field cannot
+    be rewritten to parse the value a second time.
+    """
+    packed = F.array(F.struct(*[c.alias(name) for name, c in parsed.items()]))
+    return df.select(*keep, F.inline(packed))
+
+
 def json_decode(
     messages: DataFrame, schema: T.StructType, keep: Iterable[str] = (), corrupt_column: str | None = None
 ) -> DataFrame:
@@ -96,15 +107,16 @@ def json_decode(
     JSON object is kept in that column (null for good values), so bad
     messages can be set aside without a second read.
     """
-    text = value_text()
-    parsed = F.from_json(text, schema, DECODE_OPTIONS)
     keep = list(keep)
-    extra = []
+    text = value_text()
+    extra = {}
     if corrupt_column:
         raw = F.col("value").cast("string")
-        extra = [F.when(text.isNull() | F.json_object_keys(text).isNull(), raw).alias(corrupt_column)]
-    return messages.select(*keep, parsed.alias("_d"), *extra).select(
-        *keep, *[F.col("_d").getField(f.name).alias(f.name) for f in schema.fields],
+        extra[corrupt_column] = F.when(text.isNull() | F.json_object_keys(text).isNull(), raw)
+    decoded = parse_once(messages, keep, _d=F.from_json(text, schema, DECODE_OPTIONS), **extra)
+    return decoded.select(
+        *keep,
+        *[F.col("_d").getField(f.name).alias(f.name) for f in schema.fields],
         *([corrupt_column] if corrupt_column else []),
     )
 
@@ -122,51 +134,39 @@ def decode_topic(messages: DataFrame, topic: str, schema: T.StructType | None =
 # --- quarantine --------------------------------------------------------------
 
 
-def _fits(v: Column, name: str, dtype: T.DataType) -> Column:
-    """Whether field ``name`` of the parsed value decodes to ``dtype``."""
-    raw = F.variant_get(v, f"$.{name}", "variant")
-    kind = F.schema_of_variant(raw)
-    if isinstance(dtype, T.StringType):
-        return F.lit(True)
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
-        return (kind == "BIGINT") & F.try_variant_get(v, f"$.{name}", dtype.simpleString()).isNotNull()
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    if isinstance(dtype, T.TimestampType):
-        text = F.try_variant_get(v, f"$.{name}", "string")
-        return (kind == "STRING") & text.try_cast("timestamp").isNotNull()
-    return F.try_variant_get(v, f"$.{name}", dtype.simpleString()).isNotNull()
-
-
 def bad_message_reasons(messages: DataFrame, topic: str, schema: T.StructType | None = None) -> DataFrame:
     """Messages of ``topic`` that do not decode into a valid row, with the first reason.
 
     'malformed': not UTF-8 or not a JSON object. 'missing_key': ``order_id``
     absent, null or not text. 'bad_type': a present, non-null field whose
     value does not decode to its column's type (text for a number, a
-    fraction for an integer, a time that is not ISO-8601). Each value is
-    parsed once into a VARIANT column, whose per-field types tell text,
-    integers and fractions apart exactly; every check reads that column.
+    fraction for an integer, a time that is not ISO-8601). The value is
+    decoded twice, with the typed schema and with every field as text: a
+    field is bad when its text is there but its typed value is not. A VARIANT
+    parse tells whether the value is an object and whether its key is text.
     """
     schema = schema or FACT_TOPIC_SCHEMAS[topic]
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    text = F.col("_s")
+    parsed = parse_once(
+        parse_once(messages.filter(F.col("topic") == topic), ["topic", "partition", "offset"], _s=value_text()),
+        ["topic", "partition", "offset"],
+        _brace=F.ltrim(text).startswith("{"),
+        _v=F.try_parse_json(text),
+        _typed=F.from_json(text, schema, DECODE_OPTIONS),
+        _text=F.from_json(text, as_text, DECODE_OPTIONS),
+    )
     v = F.col("_v")
-
-    def raw(name: str) -> Column:
-        return F.variant_get(v, f"$.{name}", "variant")
-
-    malformed = v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT")
-    missing_key = raw("order_id").isNull() | (F.schema_of_variant(raw("order_id")) != F.lit("STRING"))
+    key = F.variant_get(v, "$.order_id", "variant")
+    # Valid JSON whose first non-blank character is a brace is an object.
+    malformed = v.isNull() | ~F.col("_brace")
+    missing_key = key.isNull() | (F.schema_of_variant(key) != F.lit("STRING"))
     bad = F.lit(False)
     for f in schema.fields:
-        present = raw(f.name).isNotNull() & ~F.is_variant_null(raw(f.name))
-        bad = bad | (present & ~_fits(v, f.name, f.dataType))
+        if not isinstance(f.dataType, T.StringType):
+            bad = bad | (F.col(f"_text.{f.name}").isNotNull() & F.col(f"_typed.{f.name}").isNull())
     reason = F.when(malformed, "malformed").when(missing_key, "missing_key").when(bad, "bad_type")
-    return (
-        messages.filter(F.col("topic") == topic)
-        .select("topic", "partition", "offset", F.try_parse_json(value_text()).alias("_v"))
-        .select("topic", "partition", "offset", reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
+    return parsed.select("topic", "partition", "offset", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def quarantine_bad_messages(messages: DataFrame, topics: Mapping[str, T.StructType] = FACT_TOPIC_SCHEMAS) -> DataFrame:
