@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.functions.once import parse_once
+
 # Field count and output columns of each file kind, in file order.
 KINDS: dict[str, list[str]] = {
     "customers": [
@@ -57,8 +59,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     clean = clean_line(F.col("line"))
     kind = F.regexp_extract(F.col("file_name"), r"landing/([^/]+)/", 1)
     expected = F.when(kind == "customers", len(KINDS["customers"])).when(kind == "sellers", len(KINDS["sellers"]))
-    out = lines.select("file_name", "line_number", kind.alias("kind"), clean.alias("_l")).withColumn(
-        "cells", F.when(F.col("_l") != "", split_cells(F.col("_l")))
+    out = parse_once(
+        lines.select("file_name", "line_number", kind.alias("kind"), clean.alias("_l")),
+        ["file_name", "line_number", "kind", "_l"],
+        cells=F.when(F.col("_l") != "", split_cells(F.col("_l"))),
     )
     first = F.col("cells")[0]
     return out.withColumn(

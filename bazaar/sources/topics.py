@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaar.functions.once import parse_once
 from bazaar.schemas import FACT_TOPIC_SCHEMAS
 
 JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
@@ -87,17 +88,6 @@ def value_text(value: str = "value") -> Column:
     return F.when(F.is_valid_utf8(s), s)
 
 
-def parse_once(df: DataFrame, keep: list[str], **parsed: Column) -> DataFrame:
-    """``df``'s ``keep`` columns plus each named parse, evaluated exactly once per row.
-
-    The parses come out of a one-row ``inline`` generator. Spark never pushes
-    a later filter below a generator, so a filter on a decoded field cannot
-    be rewritten to parse the value a second time.
-    """
-    packed = F.array(F.struct(*[c.alias(name) for name, c in parsed.items()]))
-    return df.select(*keep, F.inline(packed))
-
-
 def json_decode(
     messages: DataFrame, schema: T.StructType, keep: Iterable[str] = (), corrupt_column: str | None = None
 ) -> DataFrame:

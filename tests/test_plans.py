@@ -71,3 +71,14 @@ def test_micros_encoding_keeps_microseconds(spark):
     df = spark.createDataFrame([(dt.datetime(2020, 1, 1, 10, 0, 0, 123456),)], "t timestamp")
     v = topics.json_encode(df, micros=True).select("value").first()[0].decode()
     assert v == '{"t":"2020-01-01T10:00:00.123456Z"}'
+
+
+def test_a_filter_on_decoded_fields_parses_each_message_once(spark, data_dir):
+    from bazaar.operators import rules
+    from bazaar.sources.files import read_table
+
+    msgs = read_table(spark, os.path.join(data_dir, "sf0.01"), "topic_messages")
+    plan = _plan(rules.filter_orders(topics.decode_topic(msgs, "orders")))
+    assert plan.count("from_json(") == 1
+    audit = _plan(topics.bad_message_reasons(msgs, "orders"))
+    assert audit.count("parseJson(") == 1
