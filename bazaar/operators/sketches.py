@@ -73,39 +73,54 @@ FROM r GROUP BY c
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """One task's summary: at most ``k`` (seller, count) counters, plus its row count.
+
+    The row count travels on an extra row whose ``seller_id`` is null, so the
+    total N comes from the same pass.
+    """
     counters: dict[str, int] = {}
+    rows = 0
     for pdf in batches:
-        for key, c in pdf["seller_id"].value_counts(dropna=False).items():
+        rows += len(pdf)
+        for key, c in pdf["seller_id"].dropna().value_counts().items():
             counters[key] = counters.get(key, 0) + int(c)
         if len(counters) > k:
             cut = sorted(counters.values(), reverse=True)[k]
             counters = {s: c - cut for s, c in counters.items() if c > cut}
-    if counters:
-        yield pd.DataFrame(
-            {
-                "seller_id": pd.Series(list(counters.keys()), dtype="object"),
-                "c": pd.Series(list(counters.values()), dtype="int64"),
-            }
-        )
+    keys = list(counters.keys()) + [None]
+    yield pd.DataFrame(
+        {
+            "seller_id": pd.Series(keys, dtype="object"),
+            "c": pd.Series(list(counters.values()) + [rows], dtype="int64"),
+        }
+    )
 
 
 def approx_top_sellers(items: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
     """Sellers holding at least ``share`` of all item rows, with estimated counts.
 
-    Estimates are low by at most N / (counters + 1); a seller is reported
-    when its estimate reaches ``share * N`` minus that bound, so every true
-    heavy hitter is found and none far below the share is.
+    One pass over the items: each task streams its Arrow batches through a
+    Misra-Gries summary of ``counters`` counters, the summaries are merged by
+    a shuffle on seller, and the merged summary is pruned once more by its
+    (counters + 1)-th largest count. Estimates are low by at most
+    N / (counters + 1); a seller is reported when its estimate reaches
+    ``share * N`` minus that bound, so every true heavy hitter is found and
+    none far below the share is. Null sellers are not candidates but count
+    in N.
     """
-    n = items.count()
     summaries = items.select("seller_id").mapInPandas(
         lambda it: _misra_gries(it, counters), "seller_id string, c long"
     )
     merged = checkpointed(summaries.groupBy("seller_id").agg(F.sum("c").alias("c")))
-    kth = merged.orderBy(F.desc("c")).limit(counters + 1).agg(F.count(F.lit(1)).alias("m"), F.min("c").alias("c")).first()
+    n = merged.filter(F.col("seller_id").isNull()).agg(F.sum("c")).first()[0] or 0
+    sellers = merged.filter(F.col("seller_id").isNotNull())
+    kth = sellers.orderBy(F.desc("c")).limit(counters + 1).agg(
+        F.count(F.lit(1)).alias("m"), F.min("c").alias("c")
+    ).first()
     cut = kth["c"] if kth["m"] > counters else 0
     slack = n / (counters + 1)
     return (
-        merged.select("seller_id", (F.col("c") - F.lit(cut)).cast("double").alias("approx_items"))
+        sellers.select("seller_id", (F.col("c") - F.lit(cut)).cast("double").alias("approx_items"))
         .filter(F.col("approx_items") >= F.lit(share * n - slack))
         .withColumn("approx_share", F.col("approx_items") / F.lit(float(max(n, 1))))
     )
