@@ -26,6 +26,11 @@ def root(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def any_root(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture()
 def work():
     return tempfile.mkdtemp(prefix="bazaar-stream-")
@@ -101,10 +106,10 @@ def test_high_value_alerts_and_late_messages_match_batch(spark, root, work):
     assert len(late) == want
 
 
-def test_dedupe_payments_keeps_one_message_per_key(spark, root, work):
-    out = jobs.stream_dedupe_payments(spark, root, work).collect()
+def test_dedupe_payments_keeps_one_message_per_key(spark, any_root, work):
+    out = jobs.stream_dedupe_payments(spark, any_root, work).collect()
     by_key = defaultdict(list)
-    for r in _decoded(spark, root, "orderPayments"):
+    for r in _decoded(spark, any_root, "orderPayments"):
         if r.order_id is not None and r.payment_sequential is not None:
             by_key[(r.order_id, r.payment_sequential)].append(r)
     got = Counter((r.order_id, r.payment_sequential) for r in out)
@@ -124,14 +129,14 @@ def test_hourly_buyers_within_five_percent(spark, root, work):
         assert abs(got[h] - len(s)) <= 0.05 * len(s)
 
 
-def test_status_counts_and_transitions_match_brute_force(spark, root, work):
-    rows = _decoded(spark, root, "orders")
+def test_status_counts_and_transitions_match_brute_force(spark, any_root, work):
+    rows = _decoded(spark, any_root, "orders")
     msgs, orders = Counter(), defaultdict(set)
     for r in rows:
         msgs[r.order_status] += 1
         if r.order_id is not None:
             orders[r.order_status].add(r.order_id)
-    got = {r.order_status: (r.n_messages, r.n_orders) for r in jobs.stream_order_status_counts(spark, root, work + "/c").collect()}
+    got = {r.order_status: (r.n_messages, r.n_orders) for r in jobs.stream_order_status_counts(spark, any_root, work + "/c").collect()}
     assert got == {s: (n, len(orders[s])) for s, n in msgs.items()}
     first = {}
     for r in rows:
@@ -147,20 +152,20 @@ def test_status_counts_and_transitions_match_brute_force(spark, root, work):
         lst.sort()
         for (_, x), (_, y) in zip(lst, lst[1:]):
             want[(x, y)] += 1
-    got_t = {(r.from_status, r.to_status): r.n_orders for r in jobs.stream_order_status_transitions(spark, root, work + "/t").collect()}
+    got_t = {(r.from_status, r.to_status): r.n_orders for r in jobs.stream_order_status_transitions(spark, any_root, work + "/t").collect()}
     assert got_t == dict(want)
 
 
-def test_upserts_equal_merge_into_empty_table(spark, root, work):
-    out = jobs.stream_order_upserts(spark, root, work)
-    empty = read_table(spark, root, "shop_orders").limit(0)
-    want = topics.merge_order_updates(empty, topics.decode_topic(read_table(spark, root, "topic_messages"), "orders"))
+def test_upserts_equal_merge_into_empty_table(spark, any_root, work):
+    out = jobs.stream_order_upserts(spark, any_root, work)
+    empty = read_table(spark, any_root, "shop_orders").limit(0)
+    want = topics.merge_order_updates(empty, topics.decode_topic(read_table(spark, any_root, "topic_messages"), "orders"))
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
 
 
-def test_category_and_customer_hourly_match_brute_force(spark, root, work):
-    items, purchase, buyer = _items_and_orders(spark, root)
-    cats = {r.product_id: r.product_category_name for r in read_table(spark, root, "products").collect()}
+def test_category_and_customer_hourly_match_brute_force(spark, any_root, work):
+    items, purchase, buyer = _items_and_orders(spark, any_root)
+    cats = {r.product_id: r.product_category_name for r in read_table(spark, any_root, "products").collect()}
     sales, sliding, value = defaultdict(list), defaultdict(list), defaultdict(list)
     for (o, _), it in items.items():
         t = purchase.get(o)
@@ -182,17 +187,17 @@ def test_category_and_customer_hourly_match_brute_force(spark, root, work):
         vals = [v for v in vals if v is not None]
         return _r2(math.fsum(vals)) if vals else None
 
-    got = {(r[0], r[1]): r[3] for r in jobs.stream_category_hourly_sales(spark, root, work + "/c").collect()}
+    got = {(r[0], r[1]): r[3] for r in jobs.stream_category_hourly_sales(spark, any_root, work + "/c").collect()}
     assert got == {k: total(v) for k, v in sales.items()}
-    got_s = {(r[0], r[1]): r[3] for r in jobs.stream_sliding_category_sales(spark, root, work + "/s").collect()}
+    got_s = {(r[0], r[1]): r[3] for r in jobs.stream_sliding_category_sales(spark, any_root, work + "/s").collect()}
     assert got_s == {k: total(v) for k, v in sliding.items()}
-    got_v = {(r[0], r[1]): r[3] for r in jobs.stream_customer_hourly_value(spark, root, work + "/v").collect()}
+    got_v = {(r[0], r[1]): r[3] for r in jobs.stream_customer_hourly_value(spark, any_root, work + "/v").collect()}
     assert got_v == {k: total(v) for k, v in value.items()}
 
 
-def test_stream_rapid_repeats_match_brute_force(spark, root, work):
-    _, purchase, buyer = _items_and_orders(spark, root)
-    person = {r.customer_id: r.customer_unique_id for r in read_table(spark, root, "customers").collect()}
+def test_stream_rapid_repeats_match_brute_force(spark, any_root, work):
+    _, purchase, buyer = _items_and_orders(spark, any_root)
+    person = {r.customer_id: r.customer_unique_id for r in read_table(spark, any_root, "customers").collect()}
     per = defaultdict(list)
     for o, t in purchase.items():
         c = buyer.get(o)
@@ -205,7 +210,7 @@ def test_stream_rapid_repeats_match_brute_force(spark, root, work):
             if (t1 - t0).total_seconds() <= 3600:
                 want[o1] = (p, o0, (t1 - t0).total_seconds())
     got = {r.order_id: (r.customer_unique_id, r.previous_order_id, r.gap_seconds)
-           for r in jobs.stream_rapid_repeat_purchases(spark, root, work).collect()}
+           for r in jobs.stream_rapid_repeat_purchases(spark, any_root, work).collect()}
     assert got == want
 
 
