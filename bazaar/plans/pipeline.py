@@ -10,6 +10,7 @@ the same rows. The returned frame lists each table with the rows now in it.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -80,16 +81,24 @@ def nine_rules(
 
 
 def write_result_tables(
-    spark: SparkSession, results: dict[str, DataFrame], database: str, location: str
+    spark: SparkSession, results: dict[str, DataFrame], database: str, location: str, parallel: int = 9
 ) -> DataFrame:
-    """Write each result as a sorted table in ``database``; return ``table_name, row_count``."""
+    """Write each result as a sorted table in ``database``; return ``table_name, row_count``.
+
+    The rules are independent, so up to ``parallel`` tables are written at
+    once: Spark runs jobs submitted from different threads side by side, and
+    the small stages of one table no longer leave the rest of the cluster
+    idle. Rows are listed in the given table order.
+    """
     ensure_database(spark, database, location)
-    counts = []
-    for table, df in results.items():
+
+    def write(table: str) -> tuple[str, int]:
         name = f"`{database}`.`{table}`"
-        replace_sorted(df.drop("window") if "window" in df.columns else df, name, RESULT_TABLES[table],
-                       path=f"{location}/{table}")
-        counts.append((table, spark.table(name).count()))
+        replace_sorted(results[table], name, RESULT_TABLES[table], path=f"{location}/{table}")
+        return table, spark.table(name).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(results)))) as pool:
+        counts = list(pool.map(write, results))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
