@@ -70,13 +70,14 @@ def late_delivery_model(
 ) -> DataFrame:
     """Probability that an order arrives after its promised date, scored at purchase time.
 
-    Logistic regression on purchase-time features; trained on delivered
-    orders whose id hashes into the training share, evaluated on the rest.
+    Logistic regression (which standardizes features itself) on purchase-time
+    features; trained on delivered orders whose id hashes into the training
+    share, evaluated on the rest.
     Returns every order with a promise: ``order_id, split, is_late, p_late``.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     feats = checkpointed(late_delivery_features(orders, items, customers, sellers, products).withColumn(
@@ -90,10 +91,8 @@ def late_delivery_model(
         stages=[
             StringIndexer(inputCols=["customer_state", "seller_state"], outputCols=["_cs", "_ss"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["_cs", "_ss"], outputCols=["_cs1", "_ss1"], handleInvalid="keep"),
-            VectorAssembler(inputCols=numeric, outputCol="_num"),
-            StandardScaler(inputCol="_num", outputCol="_nums", withMean=True, withStd=True),
-            VectorAssembler(inputCols=["_nums", "_cs1", "_ss1"], outputCol="_x"),
-            LogisticRegression(featuresCol="_x", labelCol="is_late", maxIter=50, regParam=0.01),
+            VectorAssembler(inputCols=[*numeric, "_cs1", "_ss1"], outputCol="_x"),
+            LogisticRegression(featuresCol="_x", labelCol="is_late", maxIter=50, regParam=0.01, standardization=True),
         ]
     )
     model = pipeline.fit(feats.filter(F.col("split") == "train"))
