@@ -6,9 +6,9 @@ returns the job's result as a batch DataFrame over what the sink holds.
 
 * Append-only results go to Spark's Parquet file sink, whose metadata log
   makes every micro-batch visible exactly once, even when one is replayed.
-* ``stream_approx_hourly_buyers`` keeps a streaming aggregate in the state
-  store and writes each epoch's complete result to its own folder; readers
-  take the latest complete epoch.
+* ``stream_approx_hourly_buyers`` and ``stream_order_status_counts`` keep
+  streaming aggregates in the state store and write each epoch's complete
+  result to its own folder; readers take the latest complete epoch.
 * ``stream_order_upserts`` merges each micro-batch into a bucketed
   current-state table (``bazaar.sources.upserts``); a replay is idempotent.
 * Results that must count late messages however late read the landed fact
@@ -172,8 +172,26 @@ def land_facts(spark: SparkSession, root: str, work: str | None = None, name: st
 
 
 def stream_order_status_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Running order-message and distinct-order counts per status."""
-    return merge.status_counts(land_facts(spark, root, work, "stream_order_status_counts"))
+    """Running order-message and distinct-order counts per status.
+
+    Two streaming aggregates keep the answer continuously: message counts
+    per status, and distinct orders per status behind an exact streaming
+    deduplication. Each writes its complete result per epoch; the read joins
+    the two latest epochs, a handful of rows.
+    """
+    base = work or job_dir(spark, "stream_order_status_counts")
+    path = table_path(root, "topic_messages")
+    run_complete_epochs(
+        transforms.status_message_counts(message_stream(spark, path)), f"{base}/messages", f"{base}/ckpt_messages"
+    )
+    run_complete_epochs(
+        transforms.status_order_counts(message_stream(spark, path)), f"{base}/orders", f"{base}/ckpt_orders"
+    )
+    msgs = latest_epoch(spark, f"{base}/messages")
+    orders = latest_epoch(spark, f"{base}/orders").withColumnRenamed("order_status", "_s")
+    return msgs.join(orders, msgs["order_status"].eqNullSafe(orders["_s"]), "left").select(
+        "order_status", "n_messages", F.coalesce(F.col("n_orders"), F.lit(0)).cast("bigint").alias("n_orders")
+    )
 
 
 def stream_order_status_transitions(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

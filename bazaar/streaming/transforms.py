@@ -103,6 +103,22 @@ def hourly_buyers(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def status_message_counts(messages: DataFrame) -> DataFrame:
+    """Running count of order messages per decoded status (null a group): one counter per status."""
+    return decode_topic(messages, "orders").groupBy("order_status").agg(F.count(F.lit(1)).alias("n_messages"))
+
+
+def status_order_counts(messages: DataFrame) -> DataFrame:
+    """Running count of distinct orders per status: one state entry per (status, order) pair."""
+    return (
+        decode_topic(messages, "orders")
+        .filter(F.col("order_id").isNotNull())
+        .dropDuplicates(["order_status", "order_id"])
+        .groupBy("order_status")
+        .agg(F.count(F.lit(1)).alias("n_orders"))
+    )
+
+
 FACT_COLUMNS = [
     "topic",
     "partition",
