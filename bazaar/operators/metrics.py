@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions import seconds_between, utc_date, utc_day_number
-from bazaar.functions.money import round2
 from bazaar.operators import rules
 from bazaar.operators import sqltext as S
 from bazaar.operators.reports import distinct_items

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
