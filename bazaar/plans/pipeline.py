@@ -14,7 +14,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bazaar.operators import rules
 from bazaar.schemas import ENTITY_TOPICS, RESULT_TABLES

@@ -11,7 +11,6 @@ from collections import Counter, defaultdict
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from bazaar.operators import rules
 from bazaar.sources import topics
