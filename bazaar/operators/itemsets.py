@@ -75,9 +75,7 @@ def frequent_itemsets(orders: DataFrame, items: DataFrame, min_count: int | None
         .agg(F.collect_set("product_id").alias("items"))
     )
     if n_baskets == 0:
-        return baskets.select(
-            F.col("items"), F.size("items").cast("int").alias("size"), F.lit(0).cast("bigint").alias("n_orders")
-        ).limit(0)
+        return orders.sparkSession.createDataFrame([], "items array<string>, size int, n_orders bigint")
     # FP-growth keeps sets with freq >= ceil(minSupport * B); half a basket
     # below ``min_count`` makes that ceiling exactly ``min_count``.
     model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_baskets).fit(baskets)

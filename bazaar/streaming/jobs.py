@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bazaar.schemas import MESSAGES
+from bazaar.schemas import MESSAGES, ORDERS
 from bazaar.session import job_dir
 from bazaar.sources.files import read_table, table_path
 from bazaar.sources.topics import decode_topic
@@ -227,7 +227,7 @@ def stream_order_upserts(spark: SparkSession, root: str, work: str | None = None
     """The current state of every order on the topic, kept by merging each micro-batch."""
     base = work or job_dir(spark, "stream_order_upserts")
     table = f"{base}/orders"
-    create_orders_table(read_table(spark, root, "shop_orders").limit(0), table)
+    create_orders_table(spark.createDataFrame([], ORDERS), table)
     run_order_upserts(message_stream(spark, table_path(root, "topic_messages")), table, f"{base}/checkpoint")
     return read_orders_table(spark, table)
 
