@@ -82,3 +82,27 @@ def test_a_filter_on_decoded_fields_parses_each_message_once(spark, data_dir):
     assert plan.count("from_json(") == 1
     audit = _plan(topics.bad_message_reasons(msgs, "orders"))
     assert audit.count("parseJson(") == 1
+
+
+def test_a_hot_buyer_is_spread_over_several_tasks(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from bazaar.operators.sequences import previous_within
+
+    start = dt.datetime(2023, 1, 1)
+    # Made-up orders: one buyer places 480 orders, one every 50 minutes; twenty others one each.
+    rows = [("hot", f"h{i}", start + dt.timedelta(minutes=50 * i)) for i in range(480)]
+    rows += [(f"p{i}", f"o{i}", start) for i in range(20)]
+    df = spark.createDataFrame(rows, "person string, order_id string, t timestamp")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = previous_within(df, "person", "t", "order_id", 3600.0)
+        parts = out.filter(F.col("person") == "hot").groupBy(F.spark_partition_id()).count().collect()
+        linked = out.filter((F.col("person") == "hot") & F.col("_prev_ts").isNotNull()).count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(parts) >= 4
+    assert linked == 479
