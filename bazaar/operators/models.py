@@ -22,7 +22,11 @@ def late_delivery_features(
     orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """One row per order with a purchase time and a promised date: features known at
-    purchase time, plus ``is_late`` (1.0/0.0) for orders with a delivery date."""
+    purchase time, plus ``is_late`` (1.0/0.0) for orders with a delivery date.
+
+    Hour of day and day of week (0 = Sunday) are taken in UTC from the epoch,
+    so features do not depend on the session time zone.
+    """
     basket = (
         distinct_items(items)
         .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
@@ -49,8 +53,8 @@ def late_delivery_features(
             (seconds_between("order_estimated_delivery_date", "order_purchase_timestamp") / 86400.0).alias(
                 "promised_days"
             ),
-            F.hour(F.col("order_purchase_timestamp")).cast("double").alias("purchase_hour"),
-            F.dayofweek(F.col("order_purchase_timestamp")).cast("double").alias("purchase_dow"),
+            (F.floor(F.unix_seconds("order_purchase_timestamp") / 3600) % 24).cast("double").alias("purchase_hour"),
+            ((utc_day_number("order_purchase_timestamp") + 4) % 7).cast("double").alias("purchase_dow"),
             F.when(delivered, F.when(late, 1.0).otherwise(0.0)).alias("is_late"),
         )
         .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
