@@ -215,10 +215,28 @@ def next_commits(read: DataFrame, committed: DataFrame) -> DataFrame:
 
 
 def republished_message_audit(messages: DataFrame) -> DataFrame:
-    """Values published more than once on a topic, with the earliest copy's position."""
+    """Values published more than once on a topic, with the earliest copy's position.
+
+    Candidates are found first from (topic, 64-bit hash, length) of each
+    value, so that shuffle moves a few bytes per message rather than the
+    values. Only messages matching a candidate (a semi-join that adaptive
+    execution broadcasts when the candidates are measured small) are then
+    grouped by their exact bytes, so a hash collision cannot merge different
+    values.
+    """
+    fingerprint = [F.xxhash64("value").alias("_h"), F.length("value").alias("_l")]
+    candidates = (
+        messages.select("topic", *fingerprint)
+        .groupBy("topic", "_h", "_l")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .drop("_n")
+    )
     first = F.min(F.struct(F.col("timestamp"), F.col("partition"), F.col("offset")))
     return (
-        messages.groupBy("topic", "value")
+        messages.select("topic", "value", "timestamp", "partition", "offset", *fingerprint)
+        .join(candidates, ["topic", "_h", "_l"], "left_semi")
+        .groupBy("topic", "value")
         .agg(F.count(F.lit(1)).alias("n_copies"), first.alias("_f"))
         .filter(F.col("n_copies") > 1)
         .select(
