@@ -181,3 +181,33 @@ def test_top_sellers_skip_empty_partitions(spark):
     items = spark.createDataFrame(rows, ORDER_ITEMS).repartition(8, "order_id")
     got = {r.seller_id: r.approx_items for r in sketches.approx_top_sellers(items).collect()}
     assert got["hot"] == 20.0
+
+
+def test_kmeans_recovers_separated_groups(spark):
+    import datetime as dt
+
+    from bazaar.operators import segments
+    from bazaar.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
+
+    end = dt.datetime(2024, 6, 1)
+    # Made-up persons in three clear groups: recent big spenders with many orders,
+    # old one-off small buyers, and mid-term mid buyers.
+    orders, items, customers = [], [], []
+    groups = {"big": (5, 6, 900.0), "old": (700, 1, 10.0), "mid": (200, 3, 100.0)}
+    for g, (days_ago, n, price) in groups.items():
+        for p in range(12):
+            person = f"{g}{p}"
+            customers.append((person, person, 1, None, None))
+            for k in range(n):
+                oid = f"{person}-{k}"
+                orders.append((oid, person, "delivered", end - dt.timedelta(days=days_ago + k)) + (None,) * 4)
+                items.append((oid, 1, "p", "s", None, price, 1.0))
+    out = segments.customer_kmeans_segments(
+        spark.createDataFrame(orders, ORDERS), spark.createDataFrame(items, ORDER_ITEMS),
+        spark.createDataFrame(customers, CUSTOMERS), k=3,
+    ).collect()
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.customer_unique_id.rstrip("0123456789"), set()).add(r.segment)
+    assert all(len(s) == 1 for s in by_group.values())
+    assert len(set.union(*by_group.values())) == 3
