@@ -6,11 +6,15 @@ DataFrame; the same code runs on a Kafka stream, a file stream or a batch.
 
 Stateless streams (clean orders, alerts, late messages) emit one row per
 message. ``dedupe_payments`` keeps one state entry per payment key.
-``hourly_buyers`` keeps one HyperLogLog sketch per hour. ``landed_facts``
-projects decoded orders and items into one narrow table; results that must
-include messages however late they arrive are computed from it at read time
-(see ``bazaar.streaming.merge``), which needs no watermark and no
-unbounded in-memory state.
+``hourly_buyers`` keeps one HyperLogLog sketch per hour;
+``status_message_counts`` one counter per status and ``status_order_counts``
+one entry per (status, order) pair. ``hourly_sales_watermarked`` joins the
+orders and items streams under watermarks, so its state stays bounded and
+hours are emitted once closed. ``landed_facts`` projects decoded orders and
+items into one narrow table; results that must include messages however
+late they arrive are computed from it at read time (see
+``bazaar.streaming.merge``), which needs no watermark and no unbounded
+in-memory state.
 """
 
 from __future__ import annotations
