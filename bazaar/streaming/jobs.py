@@ -22,6 +22,7 @@ code runs on Kafka with a processing-time trigger.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -164,11 +165,75 @@ def stream_approx_hourly_buyers(spark: SparkSession, root: str, work: str | None
 
 
 def land_facts(spark: SparkSession, root: str, work: str | None = None, name: str = "landed_facts") -> DataFrame:
-    """Land decoded order and item messages with exactly-once output; return the landed table."""
+    """Land decoded order and item messages with exactly-once output; return what the merges read.
+
+    That is the latest compaction (see ``compact_facts``) plus the files
+    landed after it, or everything landed when nothing was compacted yet.
+    """
     base = work or job_dir(spark, name)
-    return run_stream(
-        spark, message_stream(spark, table_path(root, "topic_messages")), transforms.landed_facts, base
+    run_stream(spark, message_stream(spark, table_path(root, "topic_messages")), transforms.landed_facts, base)
+    return read_facts(spark, base)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _latest_compaction(spark: SparkSession, base: str) -> tuple[str | None, set[str]]:
+    root, fs = _fs(spark, f"{base}/compacted")
+    if not fs.exists(root):
+        return None, set()
+    done = sorted(
+        s.getPath().toString() for s in fs.listStatus(root)
+        if s.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+    )
+    if not done:
+        return None, set()
+    latest = done[-1]
+    files = {r[0] for r in spark.read.text(f"{latest}/_files").collect()}
+    return latest, files
+
+
+def read_facts(spark: SparkSession, base: str) -> DataFrame:
+    """The latest compacted facts plus the landed files not yet compacted."""
+    landed = spark.read.parquet(f"{base}/sink")
+    latest, compacted_files = _latest_compaction(spark, base)
+    if latest is None:
+        return landed
+    fresh = [f for f in landed.inputFiles() if f not in compacted_files]
+    out = spark.read.parquet(f"{latest}/rows")
+    if fresh:
+        out = out.unionByName(spark.read.schema(landed.schema).parquet(*fresh))
+    return out
+
+
+def compact_facts(spark: SparkSession, base: str) -> None:
+    """Replace the landed facts read by the merges with a smaller equivalent.
+
+    Writes a new version under ``{base}/compacted``: the compacted rows of the
+    previous version and of every file landed since, and the list of landed
+    files it covers. Nothing is deleted; readers take the latest complete
+    version and add only files landed after it.
+    """
+    landed = spark.read.parquet(f"{base}/sink")
+    files = sorted(landed.inputFiles())
+    previous, covered = _latest_compaction(spark, base)
+    fresh = [f for f in files if f not in covered]
+    source = spark.read.schema(landed.schema).parquet(*fresh) if fresh else None
+    if previous is not None:
+        old = spark.read.parquet(f"{previous}/rows")
+        source = old if source is None else old.unionByName(source)
+    if source is None:
+        return
+    version = f"{base}/compacted/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:6]}"
+    merge.compact(source).write.parquet(f"{version}/rows")
+    spark.createDataFrame([(f,) for f in sorted(covered | set(fresh))], "value string").coalesce(1).write.text(
+        f"{version}/_files"
     )
+    _, fs = _fs(spark, version)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version}/_SUCCESS")).close()
 
 
 def stream_order_status_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
