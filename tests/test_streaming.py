@@ -281,3 +281,61 @@ def test_compaction_keeps_every_merged_result(spark, root, work):
     landed = spark.read.parquet(f"{work}/sink").count()
     assert jobs.read_facts(spark, work).count() < landed
     shutil.rmtree(src)
+
+
+def test_a_late_order_is_dropped_by_the_watermark_but_counted_by_the_merge(spark, work):
+    import datetime as dt
+    import json
+
+    from bazaar.schemas import MESSAGES, PRODUCTS
+
+    t0 = dt.datetime(2023, 5, 1, 10, 15)
+
+    def msg(topic, off, ts, body):
+        return (None, json.dumps(body).encode(), topic, 0, off, ts, 0)
+
+    def order(oid, minutes):
+        t = t0 + dt.timedelta(minutes=minutes)
+        return {"order_id": oid, "customer_id": "c", "order_status": "created",
+                "order_purchase_timestamp": t.strftime("%Y-%m-%dT%H:%M:%S.000Z")}
+
+    def item(oid, price):
+        return {"order_id": oid, "order_item_id": 1, "product_id": "p", "seller_id": "s", "price": price, "freight_value": 1.0}
+
+    # Made-up topic: an order at 10:15 and one three days later, which closes the 10:00 hour.
+    first = [
+        msg("orders", 0, t0, order("a", 0)),
+        msg("orderItems", 0, t0 + dt.timedelta(minutes=1), item("a", 10.0)),
+        msg("orders", 1, t0, order("z", 4320)),
+        msg("orderItems", 1, t0 + dt.timedelta(minutes=4321), item("z", 1.0)),
+    ]
+    # Then a late order for the 10:00 hour arrives, far behind the watermark.
+    late = [
+        msg("orders", 2, t0 + dt.timedelta(days=3), order("late", 20)),
+        msg("orderItems", 2, t0 + dt.timedelta(minutes=21), item("late", 5.0)),
+    ]
+    import pyarrow as pa
+
+    def arrow(rows):
+        cols = list(zip(*rows))
+        types = [pa.binary(), pa.binary(), pa.string(), pa.int32(), pa.int64(), pa.timestamp("us", tz="UTC"), pa.int32()]
+        return pa.table({f.name: pa.array(c, t) for f, c, t in zip(MESSAGES.fields, cols, types)})
+
+    src = tempfile.mkdtemp(prefix="bazaar-src-")
+    spark.createDataFrame([("p", "toys") + (None,) * 7], PRODUCTS).write.parquet(f"{src}/products.parquet")
+    os.makedirs(f"{src}/topic_messages.parquet")
+    pq.write_table(arrow(first), f"{src}/topic_messages.parquet/a.parquet")
+    bounded = jobs.stream_hourly_sales(spark, src, work + "/w")
+    merged = jobs.stream_category_hourly_sales(spark, src, work + "/m")
+    assert [(r.window_start.hour, r.Total_Selling_Value) for r in bounded.collect()] == [(10, 10.0)]
+    pq.write_table(arrow(late), f"{src}/topic_messages.parquet/b.parquet")
+
+    def hour_ten(df):
+        return sorted(r.Total_Selling_Value for r in df.collect() if r.window_start == dt.datetime(2023, 5, 1, 10))
+
+    # The file source reads new files under the folder; both jobs restart from their checkpoints.
+    assert hour_ten(jobs.stream_hourly_sales(spark, src, work + "/w")) == [10.0]
+    assert hour_ten(jobs.stream_category_hourly_sales(spark, src, work + "/m")) == [15.0]
+    # A result read before the late files landed is a snapshot of what had landed then.
+    assert hour_ten(merged) == [10.0]
+    shutil.rmtree(src)
