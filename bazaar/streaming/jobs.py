@@ -309,6 +309,11 @@ def stream_sliding_category_sales(spark: SparkSession, root: str, work: str | No
     return merge.category_sales(facts, read_table(spark, root, "products"), "1 hour", "15 minutes")
 
 
+def stream_seller_hourly_items(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Items and item value per seller and purchase hour from the items and orders topics."""
+    return merge.seller_hourly_items(land_facts(spark, root, work, "stream_seller_hourly_items"))
+
+
 def stream_customer_hourly_value(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Item value plus freight per buyer record and purchase hour from the topics."""
     return merge.customer_value(land_facts(spark, root, work, "stream_customer_hourly_value"))

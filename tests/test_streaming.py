@@ -339,3 +339,19 @@ def test_a_late_order_is_dropped_by_the_watermark_but_counted_by_the_merge(spark
     # A result read before the late files landed is a snapshot of what had landed then.
     assert hour_ten(merged) == [10.0]
     shutil.rmtree(src)
+
+
+def test_seller_hourly_items_match_brute_force(spark, any_root, work):
+    items, purchase, _ = _items_and_orders(spark, any_root)
+    want = defaultdict(list)
+    for (o, _), it in items.items():
+        t = purchase.get(o)
+        if t is not None and it.seller_id is not None:
+            want[(it.seller_id, _hour(t))].append(it.price)
+    got = {(r.seller_id, r.window_start): (r.n_items, r.total_price)
+           for r in jobs.stream_seller_hourly_items(spark, any_root, work).collect()}
+    expected = {}
+    for k, prices in want.items():
+        vals = [p for p in prices if p is not None]
+        expected[k] = (len(prices), _r2(math.fsum(vals)) if vals else None)
+    assert got == expected
