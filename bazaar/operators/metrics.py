@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bazaar.functions import seconds_between, utc_date, utc_day_number
 from bazaar.operators import rules
 from bazaar.operators import sqltext as S
-from bazaar.operators.reports import distinct_items
+from bazaar.operators.reports import distinct_items, distinct_items_by_order
 from bazaar.operators.sequences import previous_within, sessionize
 
 PAYMENT_COLUMNS = ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"]
@@ -164,7 +164,7 @@ FROM shop_orders WHERE order_status IN {S.LIVE}
 def _order_values(items: DataFrame) -> DataFrame:
     """Per order: distinct item count, value (price + freight, nulls add nothing), sales, freight."""
     return (
-        distinct_items(items)
+        distinct_items_by_order(items)
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("n_items"),
@@ -292,7 +292,7 @@ def seller_scorecard(items: DataFrame, orders: DataFrame) -> DataFrame:
         (_days_late() > 0).alias("late"),
     )
     per_order = (
-        distinct_items(items)
+        distinct_items_by_order(items)
         .groupBy("seller_id", "order_id")
         .agg(
             F.count(F.lit(1)).alias("n_items"),
@@ -415,7 +415,7 @@ def top_sellers_per_state(items: DataFrame, orders: DataFrame, sellers: DataFram
     """The ``k`` sellers with the highest live item revenue per seller state, ties kept."""
     live = rules.filter_orders(orders).select("order_id").distinct()
     revenue = (
-        distinct_items(items)
+        distinct_items_by_order(items)
         .join(live, "order_id", "left_semi")
         .groupBy("seller_id")
         .agg(F.sum("price").alias("revenue"))

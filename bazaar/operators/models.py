@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import seconds_between, utc_day_number
 from bazaar.operators import rules
-from bazaar.operators.reports import distinct_items
+from bazaar.operators.reports import distinct_items, distinct_items_by_order
 from bazaar.session import checkpointed
 
 
@@ -165,7 +165,7 @@ def payment_anomaly_scores(payments: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.percentile_approx(F.abs(F.col("_lv") - F.col("_med")), 0.5, 10000).alias("_mad"))
     )
     basket = (
-        distinct_items(items)
+        distinct_items_by_order(items)
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("n_items"),

@@ -129,6 +129,16 @@ def distinct_items(items: DataFrame) -> DataFrame:
     return items.dropDuplicates(["order_id", "order_item_id"])
 
 
+def distinct_items_by_order(items: DataFrame) -> DataFrame:
+    """``distinct_items`` laid out by ``order_id``, for aggregates per order.
+
+    Copies share their order, so one shuffle on ``order_id`` serves both the
+    deduplication and a following per-order aggregate or join; deduplicating
+    on both keys first would shuffle the items twice.
+    """
+    return items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+
+
 def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     """What each order paid against its items plus freight.
 
@@ -136,7 +146,7 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     the join moves two small per-order aggregates, never the raw rows.
     """
     item_totals = (
-        distinct_items(items)
+        distinct_items_by_order(items)
         .groupBy("order_id")
         .agg(round2(F.coalesce(F.sum(F.col("price") + F.col("freight_value")), F.lit(0.0))).alias("items_total"))
     )

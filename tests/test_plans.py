@@ -106,3 +106,13 @@ def test_a_hot_buyer_is_spread_over_several_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert len(parts) >= 4
     assert linked == 479
+
+
+def test_items_are_deduplicated_and_summed_per_order_with_one_shuffle(spark, data_dir):
+    from bazaar.operators import metrics
+    from bazaar.sources.files import read_table
+
+    items = read_table(spark, os.path.join(data_dir, "sf0.01"), "order_items")
+    plan = metrics._order_values(items)._jdf.queryExecution().sparkPlan().toString()
+    exchanges = _plan(metrics._order_values(items)).count("Exchange hashpartitioning")
+    assert exchanges == 1, plan
