@@ -13,12 +13,14 @@ a component of linked documents is one group of copies.
    the frequent values at the end are skipped.
 3. Nodes that meet are not paired with each other. Each list names a centre,
    the node sharing most values with others, and its members are compared with
-   that: signatures first, then whole shingle sets. Links join components.
-4. Only lists that still hold several components are looked at again. Shingles
-   no other node there has bound how similar a node can be to any other; most
-   remaining nodes are thereby proven to have no further link. The pairs that
-   the bound allows are compared on whole sets. No link is lost, and a large
-   group of copies costs one comparison per member.
+   that on whole sets. This gives links, and for every member its edits: the
+   shingles in which it and the centre differ. Links join components.
+4. Only centres whose members are in several components are looked at again.
+   Two members differ in their edits less twice those they share, and they can
+   share only edits that more than one member has. For most pairs that proves
+   that they are no link; the edits of the others give their exact similarity.
+   So no link is lost, and a large group of copies costs about one
+   comparison per member.
 
 Edge cases: null, empty and blank texts have no shingles and stay alone; a
 text of fewer words than a shingle is one shingle; documents without an id take
@@ -43,7 +45,6 @@ from bazaar.session import checkpointed
 
 COORDINATES = 64
 MISSED = 1e-7  # chance that a pair at the threshold agrees in fewer coordinates than required
-SIZE_STEP = 1.01  # ratio of neighbouring size classes in step 4
 
 
 @dataclass(frozen=True)
@@ -146,33 +147,43 @@ def _meeting_lists(nodes: DataFrame, matches: int) -> DataFrame:
     return ranked.where(F.col("rank") <= F.col("shared") - (matches - 1)).select("value", "node", "shared")
 
 
-def _similar(width: int, percent: int):
-    """For mapInArrow: those pairs (a, b) whose texts are similar enough on their whole sets."""
+COMPARED = "a long, b long, size_a long, size_b long, edits array<long>"
+
+
+def _compare(width: int):
+    """For mapInArrow: the set sizes of each pair (a, b), and the shingles that only one of them has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in groups(batch, "text_a"):
                 others = part.column("text_b").cast(pa.large_binary()).to_pylist()
                 (sets_a, at_a), (sets_b, at_b) = shingle_sets(texts, width), shingle_sets(others, width)
-                linked = []
+                edits = []
                 for i in range(len(texts)):
                     both = np.concatenate([sets_a[at_a[i] : at_a[i + 1]], sets_b[at_b[i] : at_b[i + 1]]])
                     both.sort()
-                    common = int(np.count_nonzero(both[1:] == both[:-1]))
-                    linked.append(100 * common >= percent * (len(both) - common))
-                yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                    same = both[1:] == both[:-1]
+                    edits.append(both[~(np.append(same, False) | np.insert(same, 0, False))].view(np.int64))
+                yield pa.RecordBatch.from_pydict({
+                    "a": part.column("a"),
+                    "b": part.column("b"),
+                    "size_a": pa.array(np.diff(at_a), pa.int64()),
+                    "size_b": pa.array(np.diff(at_b), pa.int64()),
+                    "edits": pa.array(edits, pa.list_(pa.int64())),
+                })
 
     return run
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
-    """The ``pairs`` (a, b) that agree in enough coordinates and whose whole sets are similar."""
-    signed = nodes.select("node", "signature")
-    near = pairs.join(signed.toDF("a", "left"), "a").join(signed.toDF("b", "right"), "b")
-    agree = F.size(F.filter(F.zip_with("left", "right", lambda x, y: x == y), lambda same: same))
-    near = near.where(agree >= how.matches).select("a", "b")
-    full = near.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return full.select("a", "b", "text_a", "text_b").mapInArrow(_similar(how.width, how.percent), "a long, b long")
+def _compared(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
+    full = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return full.select("a", "b", "text_a", "text_b").mapInArrow(_compare(how.width), COMPARED)
+
+
+def _is_link(how: Similarity) -> Column:
+    """100 * common >= percent * union, with common = (both sizes - edits) / 2 and union = common + edits."""
+    common = (F.col("size_a") + F.col("size_b") - F.size("edits")) / 2
+    return 100 * common >= how.percent * (common + F.size("edits"))
 
 
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -180,46 +191,38 @@ def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     wanted = nodes.select("node", F.col("best.doc_id").alias("_id"), F.col("best.text_key").alias("_key"))
     on = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
-    return keyed.join(wanted, on).select("node", "text")
-
-
-def _shingle_rows(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, texts in groups(batch):
-                shingles, bounds = shingle_sets(texts, width)
-                nodes = np.repeat(part.column("node").to_numpy(), np.diff(bounds))
-                yield pa.RecordBatch.from_pydict({"node": pa.array(nodes), "shingle": pa.array(shingles.view(np.int64))})
-
-    return run
-
-
-def _size_class(size: Column) -> Column:
-    return F.floor(F.log(size.cast("double")) / float(np.log(SIZE_STEP)))
-
-
-def _open_pairs(lists: DataFrame, joined: DataFrame, nodes: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
-    """Pairs of different components that meet in a list and that no bound rules out."""
-    placed = lists.select("value", "node").join(joined, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = checkpointed(placed.join(mixed.select("value"), "value"))
-    members = left.select("node").distinct()
-    rows = texts.join(members, "node").distinct().mapInArrow(_shingle_rows(how.width), "node long, shingle long")
-    own = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.max("node").alias("node")).where("n = 1")
-    own = own.groupBy("node").agg(F.count("*").alias("own"))
-    # With c shingles in common a partner has at most c / similarity + c - size shingles, and at least similarity * size.
-    ratio = how.percent / 100
-    common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    sized = nodes.select("node", "n_shingles").join(members, "node").join(own, "node", "left")
-    sized = sized.select("node", F.col("n_shingles").alias("size"), (common / ratio + common - F.col("n_shingles")).alias("most"))
-    sized = checkpointed(sized.where(F.col("most") >= ratio * F.col("size")))
-    left = left.join(sized, "node")
-    classes = F.sequence(_size_class(ratio * F.col("size")), _size_class(F.least("size", "most")))
-    larger = left.select("value", F.explode(classes).alias("class"), *[F.col(c).alias(f"_{c}") for c in ("node", "component", "size", "most")])
-    smaller = left.withColumn("class", _size_class(F.col("size")))
-    allowed = "component <> _component and size <= _most and _size <= most and (size < _size or (size = _size and node < _node))"
-    return larger.join(smaller, ["value", "class"]).where(allowed).select(F.col("node").alias("a"), F.col("_node").alias("b")).distinct()
+    return keyed.join(wanted, on).select("node", "text").dropDuplicates(["node"])
+
+
+def _further_links(compared: DataFrame, joined: DataFrame, how: Similarity) -> DataFrame:
+    """Links (a, b) between members of one centre that are still in different components.
+
+    Two sets differ in exactly those shingles that only one of them has among its edits.
+    """
+    members = compared.select(F.col("b").alias("centre"), F.col("a").alias("node"), F.col("size_a").alias("size"),
+                              "edits", _is_link(how).alias("linked"))
+    members = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = members.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = checkpointed(members.join(mixed.select("centre"), "centre"))
+    single = members.select("centre", "node", F.explode("edits").alias("edit")).groupBy("centre", "edit").agg(
+        F.count("*").alias("n"), F.max("node").alias("node")).where("n = 1")
+    own = single.groupBy("centre", "node").agg(F.count("*").alias("own"))
+    # Sets of sizes m and n are linked if they differ in at most rate * (m + n) shingles.
+    rate = (100 - how.percent) / (100 + how.percent)
+    far = F.size("edits") - rate * F.col("size")
+    shared = F.size("edits") - F.coalesce("own", F.lit(0))
+    placed = members.join(own, ["centre", "node"], "left").select(
+        "centre", "node", "component", "linked", "size", "edits", far.alias("far"), (far - 2 * shared).alias("near"))
+    # A pair is possible if far + near <= 0 both ways; first drop members without any possible partner.
+    reach = placed.groupBy("centre").agg(F.min("near").alias("least_near"), F.min(F.when(~F.col("linked"), F.col("far"))).alias("least_far"))
+    placed = checkpointed(placed.join(reach, "centre"))
+    loose = placed.where("not linked and far + least_near <= 1e-6").select("centre", *[F.col(c).alias(f"_{c}") for c in ("node", "component", "size", "edits", "far", "near")])
+    partners = placed.where("near + least_far <= 1e-6")
+    possible = "component <> _component and far + _near <= 1e-6 and _far + near <= 1e-6"
+    differ = "size(edits) + size(_edits) - 2 * size(array_intersect(edits, _edits))"
+    similar = f"100 * (size + _size - ({differ})) >= {how.percent} * (size + _size + ({differ}))"
+    pairs = partners.join(loose, "centre").where(f"{possible} and {similar}")
+    return pairs.select(F.col("node").alias("a"), F.col("_node").alias("b")).distinct()
 
 
 def find_components(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
@@ -230,12 +233,12 @@ def find_components(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
     nodes = checkpointed(nodes.withColumn("node", F.monotonically_increasing_id()))
     lists = checkpointed(_meeting_lists(nodes, how.matches))
     centres = lists.groupBy("value").agg(F.min(F.struct(-F.col("shared"), "node")).alias("centre"))
-    pairs = lists.join(centres, "value").select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
-    pairs = checkpointed(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    pairs = lists.join(centres, "value").select(F.col("node").alias("a"), F.col("centre.node").alias("b")).where("a <> b").distinct()
     texts = checkpointed(_texts_of(nodes.join(lists.select("node").distinct(), "node"), docs))
-    links = checkpointed(_confirm(pairs, nodes, texts, how))
+    compared = checkpointed(_compared(pairs, texts, how))
+    links = compared.where(_is_link(how)).select("a", "b")
     joined = checkpointed(connected_components(links))
-    more = checkpointed(_confirm(_open_pairs(lists, joined, nodes, texts, how), nodes, texts, how))
+    more = checkpointed(_further_links(compared, joined, how))
     if more.head(1):
         joined = checkpointed(connected_components(links.unionByName(more)))
     grouped = nodes.select("set_a", "set_b", "node", "best").join(joined, "node", "left")
