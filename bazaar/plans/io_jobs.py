@@ -29,7 +29,9 @@ def _db(spark: SparkSession, job: str) -> tuple[str, str]:
 def file_scan(spark: SparkSession, root: str) -> DataFrame:
     """Customers landed as headed CSV files, scanned back with inferred types."""
     loc = job_dir(spark, "file_scan")
-    read_table(spark, root, "customers").write.option("header", "true").csv(f"{loc}/customers")
+    # The writer would trim blanks at the ends of texts.
+    blanks = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    read_table(spark, root, "customers").write.options(header="true", **blanks).csv(f"{loc}/customers")
     return files.file_scan(spark, f"{loc}/customers", fmt="csv")
 
 

@@ -31,7 +31,8 @@ HEADER_FIRST_FIELDS = ("customer_id", "seller_id")
 ZIP_COLUMNS = ("customer_zip_code_prefix", "seller_zip_code")
 
 # One CSV cell with its leading separator: a quoted cell ("" escapes a quote) or a bare one.
-_CELL = r'(?:^|,)(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive quantifiers keep long cells from exhausting the stack.
+_CELL = r',(?:"[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def clean_line(line: Column) -> Column:
@@ -41,7 +42,7 @@ def clean_line(line: Column) -> Column:
 
 def split_cells(line: Column) -> Column:
     """Array of unquoted cell texts of a CSV line; an empty cell becomes null."""
-    raw = F.regexp_extract_all(line, F.lit(_CELL), 0)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 0)
 
     def unquote(c: Column) -> Column:
         body = F.regexp_replace(c, "^,", "")

@@ -62,12 +62,18 @@ def table_scan(spark: SparkSession, table: str) -> DataFrame:
 
 
 def external_text_table(spark: SparkSession, table: str, ddl: str, location: str) -> DataFrame:
-    """Register a typed table over comma-delimited files with a header line."""
+    """Register a typed table over comma-delimited files and return its rows without header lines.
+
+    Header lines may stand anywhere or be missing, as when a file was split
+    into parts, so they are told by their first cell, the first column's name.
+    """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING csv "
-        f"OPTIONS (header 'true') LOCATION '{location}'"
+        f"OPTIONS (header 'false') LOCATION '{location}'"
     )
-    return spark.table(table)
+    rows = spark.table(table)
+    first = rows.columns[0]
+    return rows.filter(~F.col(first).cast("string").eqNullSafe(first))
 
 
 def ctas_drop_header_rows(

@@ -136,3 +136,18 @@ def test_rapid_repeat_across_bucket_edges(spark):
     orders = _orders(spark, [(f"o{i}", "c1" if i % 2 else "c2", "delivered", t) for i, t in enumerate(times)])
     out = sorted((r.order_id, r.previous_order_id, r.gap_seconds) for r in metrics.rapid_repeat_purchases(orders, customers).collect())
     assert out == [("o1", "o0", 3600.0), ("o2", "o1", 1.0), ("o3", "o2", 0.0)]
+
+
+def test_csv_cells_of_any_length_and_form(spark):
+    from bazaar.sources.landing import split_cells
+
+    long = "x" * 50_000
+    lines = {
+        f'"{long}","b"': [long, "b"],
+        ",a,b,c,d": [None, "a", "b", "c", "d"],
+        "a,,": ["a", None, None],
+        'abc"x"y,z': ['abc"x"y', "z"],
+        '"say ""hi"", you",2': ['say "hi", you', "2"],
+    }
+    rows = spark.createDataFrame([(k,) for k in lines], "line string").select("line", split_cells(F.col("line")).alias("cells"))
+    assert {r.line: r["cells"] for r in rows.collect()} == lines

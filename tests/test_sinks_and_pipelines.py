@@ -63,7 +63,7 @@ def test_external_csv_table_and_header_free_copy(spark):
     db = _db()
     tables.ensure_database(spark, db, tempfile.mkdtemp())
     ext = tables.external_text_table(spark, f"{db}.raw", "customer_id STRING, customer_city STRING", d)
-    assert ext.count() == 4
+    assert {r.customer_id for r in ext.collect()} == {"c1", "c2", None}  # neither header line is a row
     out = tables.ctas_drop_header_rows(spark, f"{db}.raw", f"{db}.clean", "customer_id", "customer_id",
                                        path=tempfile.mkdtemp() + "/clean")
     assert sorted(r.customer_id for r in out.collect()) == ["c1", "c2"]
@@ -145,7 +145,9 @@ def test_published_messages_decode_back_to_rows(spark, root):
 def test_source_and_sink_jobs_keep_every_row(spark, root):
     from bazaar.plans import io_jobs
 
-    assert io_jobs.file_scan(spark, root).count() == read_table(spark, root, "customers").count()
+    customers = read_table(spark, root, "customers")
+    landed = io_jobs.file_scan(spark, root).select(customers.columns)
+    assert landed.exceptAll(customers).count() == 0 and landed.count() == customers.count()
     counts = {r.dataset: r.n_rows for r in io_jobs.load_datasets(spark, root).collect()}
     assert counts == {n: read_table(spark, root, n).count() for n in ENTITY_SCHEMAS}
     assert io_jobs.topic_publish(spark, root).count() == read_table(spark, root, "order_payments").count()
@@ -155,7 +157,8 @@ def test_source_and_sink_jobs_keep_every_row(spark, root):
     lines = read_table(spark, root, "csv_lines").filter(F.col("file_name").startswith("landing/customers/"))
     raw = io_jobs.external_text_table(spark, root)
     clean = io_jobs.ctas_drop_header_rows(spark, root)
-    assert raw.count() <= lines.count()
+    text = F.trim(F.regexp_replace("line", "[\\x{FEFF}\\r]", ""))
+    assert raw.count() == lines.where((text != "") & ~text.startswith('"customer_id"')).count()
     assert clean.filter(F.col("customer_id") == "customer_id").count() == 0
     assert clean.count() == raw.filter(F.col("customer_id").isNotNull() & (F.col("customer_id") != "customer_id")).count()
 
