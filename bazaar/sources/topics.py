@@ -6,11 +6,12 @@ on ``spark.read.format("kafka")``, on a stream of it, or on the same columns
 landed as files. Format and options of the broker are parameters; nothing
 here needs a broker to be tested.
 
-Decoding parses each value once with ``from_json`` against the fixed schema:
-field names match case-sensitively, unknown fields are ignored, a field whose
-JSON value does not fit its type is null while the others are kept, times
-without a zone are UTC, and a value that is not UTF-8 or not a JSON object
-decodes to an all-null row.
+Decoding parses each value once into a map of variants and takes every field
+of the fixed schema from it by its JSON type: field names match
+case-sensitively, unknown fields are ignored, a field whose JSON value does not
+fit its type (a number for a text, too) is null while the others are kept, times
+without a zone are UTC, and a value that is not UTF-8 or not exactly one JSON
+object, or whose object repeats a field name, decodes to an all-null row.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from bazaar.schemas import FACT_TOPIC_SCHEMAS
 
 JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 JSON_OPTIONS_MICROS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-DECODE_OPTIONS = {"timeZone": "UTC"}
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
+ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 # --- encode and publish ------------------------------------------------------
@@ -88,6 +90,34 @@ def value_text(value: str = "value") -> Column:
     return F.when(F.is_valid_utf8(s), s)
 
 
+def parsed_objects(messages: DataFrame, keep: Iterable[str]) -> DataFrame:
+    """``keep`` and ``_fields``, the value's JSON fields as variants by name; null unless it is one JSON object.
+
+    In brackets, text after the object makes a second element or no valid JSON.
+    """
+    keep = list(keep)
+    bracketed = F.try_parse_json(F.concat(F.lit("["), value_text(), F.lit("]")))
+    parsed = parse_once(messages, keep, _all=F.try_variant_get(bracketed, "$", "array<map<string,variant>>"))
+    return parsed.select(*keep, F.when(F.size("_all") == 1, F.col("_all")[0]).alias("_fields"))
+
+
+def typed_field(field: T.StructField) -> Column:
+    """The field's value from ``_fields`` if its JSON type fits the column's, else null."""
+    value = F.col("_fields")[field.name]
+    found = F.schema_of_variant(value)
+    if isinstance(field.dataType, T.TimestampType):
+        text = F.when(found == "STRING", F.try_variant_get(value, "$", "string"))
+        zoned = F.when(text.rlike(ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+        return F.when(text.rlike(f"{ISO_TIME}({ZONE}|$)"), zoned.try_cast("timestamp"))
+    if isinstance(field.dataType, T.StringType):
+        fits = found == "STRING"
+    elif isinstance(field.dataType, T.IntegralType):
+        fits = found == "BIGINT"
+    else:
+        fits = found.isin("BIGINT", "DOUBLE", "FLOAT") | found.startswith("DECIMAL")
+    return F.when(fits, F.try_variant_get(value, "$", field.dataType.simpleString()))
+
+
 def json_decode(
     messages: DataFrame, schema: T.StructType, keep: Iterable[str] = (), corrupt_column: str | None = None
 ) -> DataFrame:
@@ -98,17 +128,11 @@ def json_decode(
     messages can be set aside without a second read.
     """
     keep = list(keep)
-    text = value_text()
-    extra = {}
-    if corrupt_column:
-        raw = F.col("value").cast("string")
-        extra[corrupt_column] = F.when(text.isNull() | F.json_object_keys(text).isNull(), raw)
-    decoded = parse_once(messages, keep, _d=F.from_json(text, schema, DECODE_OPTIONS), **extra)
-    return decoded.select(
-        *keep,
-        *[F.col("_d").getField(f.name).alias(f.name) for f in schema.fields],
-        *([corrupt_column] if corrupt_column else []),
-    )
+    raw = [] if corrupt_column is None else [F.when(F.col("_fields").isNull(), F.col("_raw")).alias(corrupt_column)]
+    if raw:
+        messages = messages.withColumn("_raw", F.col("value").cast("string"))
+    parsed = parsed_objects(messages, [*keep, "_raw"] if raw else keep)
+    return parsed.select(*keep, *[typed_field(f).alias(f.name) for f in schema.fields], *raw)
 
 
 def decode_topic(messages: DataFrame, topic: str, schema: T.StructType | None = None) -> DataFrame:
@@ -129,34 +153,21 @@ def bad_message_reasons(messages: DataFrame, topic: str, schema: T.StructType |
 
     'malformed': not UTF-8 or not a JSON object. 'missing_key': ``order_id``
     absent, null or not text. 'bad_type': a present, non-null field whose
-    value does not decode to its column's type (text for a number, a
-    fraction for an integer, a time that is not ISO-8601). The value is
-    decoded twice, with the typed schema and with every field as text: a
-    field is bad when its text is there but its typed value is not. A VARIANT
-    parse tells whether the value is an object and whether its key is text.
+    value does not fit its column's type (text for a number, a number for
+    text, a fraction for an integer, a time that is not ISO-8601). The parse
+    is the one that decoding uses, so a message is listed exactly when
+    decoding loses something of it.
     """
     schema = schema or FACT_TOPIC_SCHEMAS[topic]
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    text = F.col("_s")
-    parsed = parse_once(
-        parse_once(messages.filter(F.col("topic") == topic), ["topic", "partition", "offset"], _s=value_text()),
-        ["topic", "partition", "offset"],
-        _brace=F.ltrim(text).startswith("{"),
-        _v=F.try_parse_json(text),
-        _typed=F.from_json(text, schema, DECODE_OPTIONS),
-        _text=F.from_json(text, as_text, DECODE_OPTIONS),
-    )
-    v = F.col("_v")
-    key = F.variant_get(v, "$.order_id", "variant")
-    # Valid JSON whose first non-blank character is a brace is an object.
-    malformed = v.isNull() | ~F.col("_brace")
-    missing_key = key.isNull() | (F.schema_of_variant(key) != F.lit("STRING"))
+    position = ["topic", "partition", "offset"]
+    parsed = parsed_objects(messages.filter(F.col("topic") == topic), position)
     bad = F.lit(False)
     for f in schema.fields:
-        if not isinstance(f.dataType, T.StringType):
-            bad = bad | (F.col(f"_text.{f.name}").isNotNull() & F.col(f"_typed.{f.name}").isNull())
-    reason = F.when(malformed, "malformed").when(missing_key, "missing_key").when(bad, "bad_type")
-    return parsed.select("topic", "partition", "offset", reason.alias("reason")).filter(F.col("reason").isNotNull())
+        value = F.col("_fields")[f.name]
+        bad = bad | (value.isNotNull() & ~F.is_variant_null(value) & typed_field(f).isNull())
+    key = next(f for f in schema.fields if f.name == "order_id")
+    reason = F.when(F.col("_fields").isNull(), "malformed").when(typed_field(key).isNull(), "missing_key").when(bad, "bad_type")
+    return parse_once(parsed, position, reason=reason).filter(F.col("reason").isNotNull())
 
 
 def quarantine_bad_messages(messages: DataFrame, topics: Mapping[str, T.StructType] = FACT_TOPIC_SCHEMAS) -> DataFrame:

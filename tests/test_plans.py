@@ -79,7 +79,7 @@ def test_a_filter_on_decoded_fields_parses_each_message_once(spark, data_dir):
 
     msgs = read_table(spark, os.path.join(data_dir, "sf0.01"), "topic_messages")
     plan = _plan(rules.filter_orders(topics.decode_topic(msgs, "orders")))
-    assert plan.count("from_json(") == 1
+    assert plan.count("parseJson(") == 1
     audit = _plan(topics.bad_message_reasons(msgs, "orders"))
     assert audit.count("parseJson(") == 1
 

@@ -75,8 +75,6 @@ def test_decode_matches_brute_force(spark, root):
     assert got.keys() == want.keys()
     for k, row in want.items():
         for f, g, w in zip(ORDERS.fields, got[k], row):
-            if _type(f) == "string" and w is None and g is not None:
-                continue  # a non-text JSON value Spark renders as text
             assert g == w, (k, f.name, g, w)
 
 
@@ -97,6 +95,49 @@ def test_quarantine_matches_brute_force(spark, root):
     assert got == want
 
 
+# Made up for the test: values that a lenient parser would accept.
+STRICT_CASES = [
+    ('{"order_id": "a", "order_status": "x"}', "a", None),
+    ('\n {"order_id": "a"} \n', "a", None),
+    ('{"order_id": 123}', None, "missing_key"),
+    ('{"order_id": "a", "order_status": 5}', "a", "bad_type"),
+    ('{"order_id": "a", "order_status": {"b": 1}}', "a", "bad_type"),
+    ('{"order_id": "a", "order_purchase_timestamp": 1700000000}', "a", "bad_type"),
+    ('{"order_id": "a", "order_purchase_timestamp": "T10:00"}', "a", "bad_type"),
+    ('{"order_id": "a", "order_purchase_timestamp": "2024-02-30 10:00:00"}', "a", "bad_type"),
+    ('{"order_id": "a", "order_purchase_timestamp": null}', "a", None),
+    ('{"order_id": "a"} trailing', None, "malformed"),
+    ('{"order_id": "a"}, {"order_id": "b"}', None, "malformed"),
+    ('{"order_id": "a", "order_id": "b"}', None, "malformed"),
+    ('["order_id"]', None, "malformed"),
+    ("null", None, "malformed"),
+    ("", None, "malformed"),
+]
+
+
+def test_values_that_do_not_fit_are_neither_decoded_nor_passed(spark):
+    rows = [("orders", 0, i, bytearray(v.encode())) for i, (v, _, _) in enumerate(STRICT_CASES)]
+    rows.append(("orders", 0, len(rows), None))
+    msgs = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    msgs = msgs.withColumn("timestamp", F.current_timestamp())
+    decoded = {r["offset"]: r for r in topics.decode_topic(msgs, "orders").collect()}
+    reasons = {r["offset"]: r["reason"] for r in topics.bad_message_reasons(msgs, "orders").collect()}
+    for i, (value, order_id, reason) in enumerate([*STRICT_CASES, (None, None, "malformed")]):
+        assert (decoded[i]["order_id"], reasons.get(i)) == (order_id, reason), value
+        if reason == "bad_type":
+            assert [v for v in list(decoded[i])[3:] if v is not None] == ["a"], value
+
+
+def test_numbers_are_taken_by_their_json_type_and_times_in_utc(spark):
+    values = ['{"order_id":"a","price":"NaN","order_item_id":1.5}', '{"order_id":"a","price":3,"order_item_id":2}',
+              '{"order_id":"a","price":2.5,"order_item_id":3000000000,"shipping_limit_date":"2024-01-01 10:00:00.5+02:00"}']
+    rows = [("orderItems", 0, i, bytearray(v.encode())) for i, v in enumerate(values)]
+    msgs = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    got = topics.json_decode(msgs, FACT_TOPIC_SCHEMAS["orderItems"], keep=["offset"]).orderBy("offset").collect()
+    assert [(r["price"], r["order_item_id"]) for r in got] == [(None, None), (3.0, 2), (2.5, None)]
+    assert got[2]["shipping_limit_date"] == dt.datetime.fromtimestamp(1704096000.5)
+
+
 def test_offsets_and_republished_match_sql(spark, root):
     con = duck(root)
     assert_same(J.topic_partition_offsets(spark, root), con, topics.TOPIC_PARTITION_OFFSETS_SQL)
