@@ -7,8 +7,6 @@ result, so the work grows with the tables.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +17,6 @@ from bazaar.sources import files, tables, topics
 from bazaar.sources.files import read_table, table_path
 
 
-def _db(spark: SparkSession, job: str) -> tuple[str, str]:
-    loc = job_dir(spark, job)
-    db = f"bazaar_{job}_{uuid.uuid4().hex[:8]}"
-    tables.ensure_database(spark, db, loc)
-    return db, loc
-
-
 def file_scan(spark: SparkSession, root: str) -> DataFrame:
     """Customers landed as headed CSV files, scanned back with inferred types."""
     loc = job_dir(spark, "file_scan")
@@ -74,7 +65,7 @@ def json_decode(spark: SparkSession, root: str) -> DataFrame:
 
 def table_append(spark: SparkSession, root: str) -> DataFrame:
     """Live orders appended in two parts, the second with its columns in another order."""
-    db, _ = _db(spark, "table_append")
+    db, _ = tables.run_database(spark, "table_append")
     live = rules.filter_orders(read_table(spark, root, "shop_orders"))
     delivered = F.col("order_status") == "delivered"
     tables.table_append(live.filter(delivered), f"`{db}`.`filtered_orders`")
@@ -84,7 +75,7 @@ def table_append(spark: SparkSession, root: str) -> DataFrame:
 
 def sorted_table_write(spark: SparkSession, root: str) -> DataFrame:
     """Customer hourly values written as a table sorted by value, read back."""
-    db, loc = _db(spark, "sorted_table_write")
+    db, loc = tables.run_database(spark, "sorted_table_write")
     df = rules.customer_hourly_value(read_table(spark, root, "order_items"), read_table(spark, root, "shop_orders"))
     tables.replace_sorted(df, f"`{db}`.`customer_score_data`", "Total_Order_Value", path=f"{loc}/customer_score_data")
     return tables.table_scan(spark, f"`{db}`.`customer_score_data`")
@@ -103,14 +94,14 @@ def _landing_text(spark: SparkSession, root: str, kind: str, loc: str) -> str:
 
 def external_text_table(spark: SparkSession, root: str) -> DataFrame:
     """A typed comma-delimited table over the raw customers landing lines."""
-    db, loc = _db(spark, "external_text_table")
+    db, loc = tables.run_database(spark, "external_text_table")
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in CUSTOMERS.fields)
     return tables.external_text_table(spark, f"`{db}`.`customers_raw`", ddl, _landing_text(spark, root, "customers", loc))
 
 
 def ctas_drop_header_rows(spark: SparkSession, root: str) -> DataFrame:
     """The raw customers landing table copied without its stray header rows."""
-    db, loc = _db(spark, "ctas_drop_header_rows")
+    db, loc = tables.run_database(spark, "ctas_drop_header_rows")
     ddl = ", ".join(f"{f.name} STRING" for f in CUSTOMERS.fields)
     tables.external_text_table(spark, f"`{db}`.`customers_raw`", ddl, _landing_text(spark, root, "customers", loc))
     return tables.ctas_drop_header_rows(
@@ -120,7 +111,7 @@ def ctas_drop_header_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned products table written to the catalog and scanned whole."""
-    db, loc = _db(spark, "table_scan")
+    db, loc = tables.run_database(spark, "table_scan")
     tables.replace_sorted(
         rules.fill_product_defaults(read_table(spark, root, "products")), f"`{db}`.`products_cleaned`", "product_id",
         path=f"{loc}/products_cleaned",

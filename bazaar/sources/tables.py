@@ -10,9 +10,13 @@ table's rows instead of adding to them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.session import job_dir
+
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create ``database`` if absent, optionally at ``location``."""
@@ -20,6 +24,14 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
 
 
+def run_database(spark: SparkSession, job: str) -> tuple[str, str]:
+    """A database for one run of ``job`` and its folder under the shared folder."""
+    location = job_dir(spark, job)
+    database = f"bazaar_{job}_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, database, location)
+    return database, location
+
+
 def table_append(df: DataFrame, table: str, path: str | None = None) -> None:
     """Append ``df`` to ``table``, matching columns by name; create it when absent.
 
