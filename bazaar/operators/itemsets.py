@@ -69,16 +69,17 @@ def frequent_itemsets(orders: DataFrame, items: DataFrame, min_count: int | None
     frequent = (
         pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_count)
     ).select("product_id")
-    baskets = (
+    baskets = checkpointed(
         pairs.join(frequent, "product_id", "left_semi")
         .groupBy("order_id")
         .agg(F.collect_set("product_id").alias("items"))
     )
-    if n_baskets == 0:
+    n_left = baskets.count()
+    if n_left == 0:
         return orders.sparkSession.createDataFrame([], "items array<string>, size int, n_orders bigint")
-    # FP-growth keeps sets with freq >= ceil(minSupport * B); half a basket
-    # below ``min_count`` makes that ceiling exactly ``min_count``.
-    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_baskets).fit(baskets)
+    # FP-growth keeps sets with freq >= ceil(minSupport * B) of the B baskets it
+    # sees; half a basket below ``min_count`` makes that ceiling exactly ``min_count``.
+    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_left).fit(baskets)
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"),
         F.size("items").cast("int").alias("size"),

@@ -117,13 +117,23 @@ def category_sales_forecast(
     the next day by the trailing week's mean daily sales (empty hours count
     as zero). Actuals of the following hour and day are kept beside each
     forecast for back-testing; they are null where the data ends too soon.
+    Every category also has a row at the latest hour of all sales, its current
+    forecast, even if it sold nothing then.
     Windows are per category over hourly rows, so a window's size is bounded
     by the time span, not by the number of items.
     """
-    hourly = rules.category_hourly_totals(items, products, orders).withColumn(
-        "_h", (F.unix_seconds("window_start") / 3600).cast("bigint")
-    ).withColumn("_s", F.coalesce(F.col("Total_Selling_Value"), F.lit(0.0)))
+    hourly = checkpointed(rules.category_hourly_totals(items, products, orders).select(
+        "product_category_name",
+        "window_start",
+        (F.unix_seconds("window_start") / 3600).cast("bigint").alias("_h"),
+        F.coalesce(F.col("Total_Selling_Value"), F.lit(0.0)).alias("_s"),
+    ))
     last_hour = hourly.agg(F.max("_h").alias("h")).first()["h"]
+    quiet = hourly.groupBy("product_category_name").agg(F.max("_h").alias("_h")).filter(F.col("_h") < F.lit(last_hour))
+    now = F.lit(last_hour).cast("bigint")
+    hourly = hourly.unionByName(quiet.select(
+        "product_category_name", F.timestamp_seconds(now * 3600).alias("window_start"), now.alias("_h"), F.lit(0.0).alias("_s")
+    ))
     w = Window.partitionBy("product_category_name").orderBy("_h")
 
     def span(lo: int, hi: int):
@@ -149,20 +159,23 @@ def payment_anomaly_scores(payments: DataFrame, items: DataFrame) -> DataFrame:
 
     ``robust_z`` is the distance of log(1 + amount) from the median of its
     (type, installments) group in units of the group's median absolute
-    deviation; ``paid_ratio`` is the order's paid total over its items plus
+    deviation (of its mean absolute deviation where more than half of the group
+    pays the same); a missing type or count is a group like any other. ``paid_ratio`` is the order's paid total over its items plus
     freight. ``anomaly_score`` adds |robust_z| and |log(paid_ratio)|.
     Group medians come from ``percentile_approx``; the group table is tiny and
     joined back by adaptive broadcast.
     """
-    pays = rules.dedupe_payments_whole_row(payments).withColumn(
-        "_lv", F.log1p(F.greatest(F.col("payment_value"), F.lit(0.0)))
+    pays = checkpointed(
+        rules.dedupe_payments_whole_row(payments)
+        .withColumn("_lv", F.log1p(F.greatest(F.col("payment_value"), F.lit(0.0))))
+        .withColumn("_group", F.to_json(F.struct("payment_type", "payment_installments")))
     )
-    keys = ["payment_type", "payment_installments"]
-    med = pays.groupBy(*keys).agg(F.percentile_approx("_lv", 0.5, 10000).alias("_med"))
-    dev = (
-        pays.join(med, keys, "left")
-        .groupBy(*keys)
-        .agg(F.percentile_approx(F.abs(F.col("_lv") - F.col("_med")), 0.5, 10000).alias("_mad"))
+    med = pays.groupBy("_group").agg(F.percentile_approx("_lv", 0.5, 10000).alias("_med"))
+    away = F.abs(F.col("_lv") - F.col("_med"))
+    groups = checkpointed(
+        pays.join(med, "_group")
+        .groupBy("_group", "_med")
+        .agg(F.percentile_approx(away, 0.5, 10000).alias("_mad"), F.avg(away).alias("_mean"))
     )
     basket = (
         distinct_items_by_order(items)
@@ -173,11 +186,12 @@ def payment_anomaly_scores(payments: DataFrame, items: DataFrame) -> DataFrame:
         )
     )
     paid = pays.groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
-    z = F.when(F.col("_mad") > 0, 0.6745 * (F.col("_lv") - F.col("_med")) / F.col("_mad")).otherwise(F.lit(0.0))
+    # For normal values both factors turn the deviation into a standard deviation.
+    scale = F.when(F.col("_mad") > 0, F.col("_mad") / 0.6745).when(F.col("_mean") > 0, F.col("_mean") * 1.2533)
+    z = F.coalesce((F.col("_lv") - F.col("_med")) / scale, F.lit(0.0))
     ratio = F.when(F.col("items_total") > 0, F.col("_paid") / F.col("items_total"))
     return (
-        pays.join(med, keys, "left")
-        .join(dev, keys, "left")
+        pays.join(groups, "_group", "left")
         .join(basket, "order_id", "left")
         .join(paid, "order_id", "left")
         .select(

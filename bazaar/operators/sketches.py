@@ -3,24 +3,20 @@
 * Distinct buyers use HyperLogLog++ (``approx_count_distinct``): a few KB of
   registers per group whatever the group's size.
 * Price quantiles use Greenwald-Khanna summaries (``percentile_approx``).
-* Heavy-hitter sellers use mergeable Misra-Gries summaries: each task keeps
-  at most ``k`` counters while it streams its Arrow batches, the summaries are
-  merged by a shuffle on seller, and the merged summary is pruned once more.
-  Every estimate is low by at most N / (k + 1).
+* Heavy-hitter sellers use a frequent-items sketch (``approx_top_k``): a
+  bounded number of counters per task, merged across tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import utc_date
 from bazaar.operators import metrics
 from bazaar.operators.reports import distinct_items
-from bazaar.session import checkpointed
 
 
 def approx_daily_unique_buyers(orders: DataFrame, customers: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -72,55 +68,18 @@ FROM r GROUP BY c
 """
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """One task's summary: at most ``k`` (seller, count) counters, plus its row count.
-
-    The row count travels on an extra row whose ``seller_id`` is null, so the
-    total N comes from the same pass.
-    """
-    counters: dict[str, int] = {}
-    rows = 0
-    for pdf in batches:
-        rows += len(pdf)
-        for key, c in pdf["seller_id"].dropna().value_counts().items():
-            counters[key] = counters.get(key, 0) + int(c)
-        if len(counters) > k:
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {s: c - cut for s, c in counters.items() if c > cut}
-    keys = list(counters.keys()) + [None]
-    yield pd.DataFrame(
-        {
-            "seller_id": pd.Series(keys, dtype="object"),
-            "c": pd.Series(list(counters.values()) + [rows], dtype="int64"),
-        }
-    )
-
-
-def approx_top_sellers(items: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
+def approx_top_sellers(items: DataFrame, share: float = 0.01, tracked: int = 20000) -> DataFrame:
     """Sellers holding at least ``share`` of all item rows, with estimated counts.
 
-    One pass over the items: each task streams its Arrow batches through a
-    Misra-Gries summary of ``counters`` counters, the summaries are merged by
-    a shuffle on seller, and the merged summary is pruned once more by its
-    (counters + 1)-th largest count. Estimates are low by at most
-    N / (counters + 1); a seller is reported when its estimate reaches
-    ``share * N`` minus that bound, so every true heavy hitter is found and
-    none far below the share is. Null sellers are not candidates but count
-    in N.
+    One pass keeps at most ``tracked`` counters. An estimate is off by at most
+    about 3.5 / ``tracked`` of all rows, and a seller is reported when its estimate reaches the
+    share less that bound, so every true heavy hitter is found and none far
+    below the share is. Null sellers are not candidates but count as rows.
     """
-    summaries = items.select("seller_id").mapInPandas(
-        lambda it: _misra_gries(it, counters), "seller_id string, c long"
-    )
-    merged = checkpointed(summaries.groupBy("seller_id").agg(F.sum("c").alias("c")))
-    n = merged.filter(F.col("seller_id").isNull()).agg(F.sum("c")).first()[0] or 0
-    sellers = merged.filter(F.col("seller_id").isNotNull())
-    kth = sellers.orderBy(F.desc("c")).limit(counters + 1).agg(
-        F.count(F.lit(1)).alias("m"), F.min("c").alias("c")
-    ).first()
-    cut = kth["c"] if kth["m"] > counters else 0
-    slack = n / (counters + 1)
-    return (
-        sellers.select("seller_id", (F.col("c") - F.lit(cut)).cast("double").alias("approx_items"))
-        .filter(F.col("approx_items") >= F.lit(share * n - slack))
-        .withColumn("approx_share", F.col("approx_items") / F.lit(float(max(n, 1))))
+    top = F.expr(f"approx_top_k(seller_id, {math.ceil(2 / share)}, {tracked})").alias("top")
+    found = items.agg(F.count(F.lit(1)).alias("n"), top).select("n", F.inline("top"))
+    rows = found.select(
+        F.col("item").alias("seller_id"), F.col("count").cast("double").alias("approx_items"),
+        (F.col("count") / F.col("n")).alias("approx_share"),
     )
+    return rows.filter(F.col("seller_id").isNotNull() & (F.col("approx_share") >= share - 3.5 / tracked))

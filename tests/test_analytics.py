@@ -173,6 +173,35 @@ def test_forecast_of_a_constant_series_is_exact(spark):
             assert r.actual_next_day == pytest.approx(240.0) and h + 24 <= 239
 
 
+def test_payments_without_type_or_spread_are_scored(spark):
+    from bazaar.operators import models
+    from bazaar.schemas import ORDER_ITEMS, ORDER_PAYMENTS
+
+    # Made-up payments: two groups of equal amounts with one outlier each, one group without a type.
+    pays = [(f"{t}{i}", 1, t, 1, 5000.0 if i == 0 else 50.0) for t in (None, "voucher") for i in range(20)]
+    out = models.payment_anomaly_scores(spark.createDataFrame(pays, ORDER_PAYMENTS), spark.createDataFrame([], ORDER_ITEMS))
+    assert {r.order_id for r in out.collect() if r.robust_z > 3} == {"None0", "voucher0"}
+
+
+def test_a_category_that_stopped_selling_has_a_current_forecast(spark):
+    import datetime as dt
+
+    from bazaar.operators import models
+    from bazaar.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
+
+    start = dt.datetime(2023, 1, 1)
+    # Made-up sales: toys sell at hours 0 and 30, books only at hour 20.
+    sold = [(0, "toys"), (20, "books"), (30, "toys")]
+    orders = [(f"o{h}", "c", "delivered", start + dt.timedelta(hours=h)) + (None,) * 4 for h, _ in sold]
+    items = [(f"o{h}", 1, c, "s", None, 24.0, 1.0) for h, c in sold]
+    out = models.category_sales_forecast(
+        spark.createDataFrame(orders, ORDERS), spark.createDataFrame(items, ORDER_ITEMS),
+        spark.createDataFrame([(c, c) + (None,) * 7 for c in ("toys", "books")], PRODUCTS),
+    )
+    now = out.filter(F.col("actual_next_hour").isNull()).collect()
+    assert {(r.product_category_name, r.sales, r.forecast_next_hour) for r in now} == {("toys", 24.0, 1.0), ("books", 0.0, 1.0)}
+
+
 def test_top_sellers_skip_empty_partitions(spark):
     from bazaar.schemas import ORDER_ITEMS
 
