@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.components import connected_components
+from bazaar.llm.set_links import further_links, is_link
 from bazaar.llm.words import BLANK_SEPARATED, MULTIPLIER, groups, scramble, split_words, window_hashes
 from bazaar.session import checkpointed
 
@@ -180,12 +181,6 @@ def _compared(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
     return full.select("a", "b", "text_a", "text_b").mapInArrow(_compare(how.width), COMPARED)
 
 
-def _is_link(how: Similarity) -> Column:
-    """100 * common >= percent * union, with common = (both sizes - edits) / 2 and union = common + edits."""
-    common = (F.col("size_a") + F.col("size_b") - F.size("edits")) / 2
-    return 100 * common >= how.percent * (common + F.size("edits"))
-
-
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """(node, text) for ``nodes`` (node, best)."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
@@ -194,37 +189,6 @@ def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return keyed.join(wanted, on).select("node", "text").dropDuplicates(["node"])
 
 
-def _further_links(compared: DataFrame, joined: DataFrame, how: Similarity) -> DataFrame:
-    """Links (a, b) between members of one centre that are still in different components.
-
-    Two sets differ in exactly those shingles that only one of them has among its edits.
-    """
-    members = compared.select(F.col("b").alias("centre"), F.col("a").alias("node"), F.col("size_a").alias("size"),
-                              "edits", _is_link(how).alias("linked"))
-    members = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = members.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = checkpointed(members.join(mixed.select("centre"), "centre"))
-    single = members.select("centre", "node", F.explode("edits").alias("edit")).groupBy("centre", "edit").agg(
-        F.count("*").alias("n"), F.max("node").alias("node")).where("n = 1")
-    own = single.groupBy("centre", "node").agg(F.count("*").alias("own"))
-    # Sets of sizes m and n are linked if they differ in at most rate * (m + n) shingles.
-    rate = (100 - how.percent) / (100 + how.percent)
-    far = F.size("edits") - rate * F.col("size")
-    shared = F.size("edits") - F.coalesce("own", F.lit(0))
-    placed = members.join(own, ["centre", "node"], "left").select(
-        "centre", "node", "component", "linked", "size", "edits", far.alias("far"), (far - 2 * shared).alias("near"))
-    # A pair is possible if far + near <= 0 both ways; first drop members without any possible partner.
-    reach = placed.groupBy("centre").agg(F.min("near").alias("least_near"), F.min(F.when(~F.col("linked"), F.col("far"))).alias("least_far"))
-    placed = checkpointed(placed.join(reach, "centre"))
-    loose = placed.where("not linked and far + least_near <= 1e-6").select("centre", *[F.col(c).alias(f"_{c}") for c in ("node", "component", "size", "edits", "far", "near")])
-    partners = placed.where("near + least_far <= 1e-6")
-    possible = "component <> _component and far + _near <= 1e-6 and _far + near <= 1e-6"
-    differ = "size(edits) + size(_edits) - 2 * size(array_intersect(edits, _edits))"
-    similar = f"100 * (size + _size - ({differ})) >= {how.percent} * (size + _size + ({differ}))"
-    pairs = partners.join(loose, "centre").where(f"{possible} and {similar}")
-    return pairs.select(F.col("node").alias("a"), F.col("_node").alias("b")).distinct()
-
-
 def find_components(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """Per row of ``docs``: doc_id, text_key, n_shingles and ``best``, the document that stands for its group."""
     sketched = checkpointed(sketch(docs, how))
@@ -236,9 +200,9 @@ def find_components(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
     pairs = lists.join(centres, "value").select(F.col("node").alias("a"), F.col("centre.node").alias("b")).where("a <> b").distinct()
     texts = checkpointed(_texts_of(nodes.join(lists.select("node").distinct(), "node"), docs))
     compared = checkpointed(_compared(pairs, texts, how))
-    links = compared.where(_is_link(how)).select("a", "b")
+    links = compared.where(is_link(how.percent)).select("a", "b")
     joined = checkpointed(connected_components(links))
-    more = checkpointed(_further_links(compared, joined, how))
+    more = checkpointed(further_links(compared, joined, how.percent))
     if more.head(1):
         joined = checkpointed(connected_components(links.unionByName(more)))
     grouped = nodes.select("set_a", "set_b", "node", "best").join(joined, "node", "left")
