@@ -26,22 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.llm.license_texts import TEMPLATES
 from bazaar.llm.words import ALPHANUMERIC, split_words, with_columns
 
-# Notices by SPDX identifier, as authors put them into their files.
-TEMPLATES = {
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-}
 LEAST_COVERAGE = 0.9
 SHORT = 3  # characters of words so common that they do not speak for a notice
 SPANS = "array<struct<license:string,start:int,end:int,matched:int,coverage:double>>"
@@ -93,10 +80,14 @@ class Template:
         found = split_words([text.encode()], ALPHANUMERIC, fold=True)
         self.license, self.words = license, found.hashes.tolist()
         telling = found.ends - found.starts > SHORT
+        if not telling.any():
+            telling[:] = True
         self.known, self.telling = np.unique(found.hashes), np.unique(found.hashes[telling])
         self.needed = int(np.ceil(coverage * len(self.words) - 1e-9))
         self.telling_needed = max(1, self.needed - int((~telling).sum()))
         self.reach = len(self.words) + len(self.words) // 2
+        self.signs = frozenset(self.telling.tolist())
+        self.least_signs = max(1, len(self.signs) - (len(self.words) - self.needed))  # a missing word takes away one at most
 
     def find(self, hashes: np.ndarray) -> list[tuple[int, int, int]]:
         """(start, end, matched words) of every notice in a text, in order and apart."""
@@ -118,13 +109,18 @@ class Template:
 
 
 def _scan(templates: dict[str, list[str]], coverage: float):
+    known = [Template(name, text, coverage) for name, notices in templates.items() for text in notices]
+    signs = np.unique(np.concatenate([t.telling for t in known]))
+
     def work(texts: list[bytes | None]) -> dict[str, pa.Array]:
-        known = [Template(name, text, coverage) for name, notices in templates.items() for text in notices]
         words = split_words(texts, ALPHANUMERIC, fold=True)
+        telling = np.isin(words.hashes, signs)
         rows = []
         for first, end in zip(words.first, words.first[1:]):
+            held = set(words.hashes[first:end][telling[first:end]].tolist())
+            likely = [t for t in known if len(t.signs & held) >= t.least_signs]
             found = [(-matched, span_start, span_end, t.license, matched / len(t.words))
-                     for t in known for span_start, span_end, matched in t.find(words.hashes[first:end])]
+                     for t in likely for span_start, span_end, matched in t.find(words.hashes[first:end])]
             kept: list[tuple] = []
             for matched, start, stop, name, share in sorted(found, key=lambda f: (f[0], -f[4], f[1:4])):
                 at = bisect_left(kept, (start,))
