@@ -3,7 +3,7 @@
 Assignments to password-like names, cloud access keys and long hex strings have
 a fixed form. Other secrets show only by their randomness. Every token of
 LEAST_LENGTH characters or more is put to three tests under the encoding its characters suggest
-(hex, base32 or base64): are all symbols of the alphabet about equally frequent
+(hex, base32, letters of one case with digits, base62 or base64): are all symbols of the alphabet about equally frequent
 (chi-squared), do high and low symbols alternate as often as by chance (runs),
 and is a symbol unrelated to the one before it (serial correlation)? Words and
 paths fail; the combined p-values say how surely. A token is dismissed as text
@@ -37,12 +37,18 @@ TOKEN = r"([A-Za-z0-9+/_-]{%d,})" % LEAST_LENGTH
 RATE = 0.01  # false-discovery rate of dismissing a token as text
 BINS, BIN = 400, 4.0  # p-values in steps of exp(-1 / BIN)
 CLASSES = 12  # of length, each twice the one before
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+# By the characters of a token; of several that fit, the last. Lower-case letters alone are rather words than keys.
 ALPHABETS = {
-    "[0-9a-f]+": "0123456789abcdef",
-    "[0-9A-F]+": "0123456789ABCDEF",
-    "[A-Z2-7]+": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "[A-Za-z0-9]+": UPPER + LOWER + DIGITS,
+    "(?=.*[0-9])[a-z0-9]+": LOWER + DIGITS,
+    "(?=.*[0-9])[A-Z0-9]+": UPPER + DIGITS,
+    "(?=.*[2-7])[a-z2-7]+": LOWER + "234567",
+    "[A-Z2-7]+": UPPER + "234567",
+    "[0-9a-f]+": DIGITS + "abcdef",
+    "[0-9A-F]+": DIGITS + "ABCDEF",
 }
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+BASE64 = UPPER + LOWER + DIGITS + "+/"
 
 
 def _let(value: Column, use) -> Column:
