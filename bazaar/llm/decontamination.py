@@ -264,7 +264,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 
     The driver holds one block of the benchmark at a time, never the whole.
     """
-    pieces = checkpointed(benchmark_pieces(benchmark, window))
+    pieces = checkpointed(benchmark_pieces(benchmark, window).distinct())
     total = pieces.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     # A block holds half its bound on average, so that the hash's unevenness stays below it.
     n_blocks = 1 if total <= BLOCK_WORDS else -(-2 * total // BLOCK_WORDS)

@@ -86,3 +86,14 @@ def test_contaminated_documents_go_and_stray_passages_are_cut(spark):
 def test_item_digest_is_the_hash_of_joined_ids(spark, data_dir):
     row = decontamination.document_contamination(spark, f"{data_dir}/sf0.001").where("n_items = 0").first()
     assert row.items_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_repeated_items_are_held_once(spark, monkeypatch):
+    held = []
+    build = decontamination.build_block
+    monkeypatch.setattr(decontamination, "build_block", lambda rows, window: held.append(len(rows)) or build(rows, window))
+    item = " ".join(f"w{i}" for i in range(40))
+    benchmark = spark.createDataFrame([("q", item)] * 500, "item_id string, text string")
+    docs = spark.createDataFrame([(1, f"before {item} after")], "doc_id long, text string")
+    found = decontamination.find_benchmark_passages(docs, benchmark).first()["found"]
+    assert held == [1] and found["items"] == ["q"]
