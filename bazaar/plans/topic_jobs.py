@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.sources import landing, topics
+from bazaar.schemas import ORDERS
+from bazaar.sources import landing, topics, upserts
+from bazaar.sources.commits import process_new_messages
 from bazaar.sources.files import read_table
 
 
@@ -54,23 +58,24 @@ def csv_line_audit(spark: SparkSession, root: str) -> DataFrame:
     return landing.csv_line_audit(read_table(spark, root, "csv_lines"))
 
 
-def merge_order_updates_in_place(spark: SparkSession, root: str, table: str, buckets: int = 64) -> DataFrame:
-    """Create the current-state orders table at ``table`` if absent, merge the topic into it, read it back."""
-    from bazaar.sources import upserts
-
+def merge_order_updates_in_place(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Load the orders table at ``table`` if it is absent, merge the topic into it, read it back."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        upserts.create_orders_table(read_table(spark, root, "shop_orders"), table, buckets)
-    upserts.upsert_orders(spark, table, topics.decode_topic(_messages(spark, root), "orders"), buckets)
-    return upserts.read_orders_table(spark, table)
+    loaded = jvm.org.apache.hadoop.fs.Path(f"{table}/landed/_SUCCESS")
+    if not loaded.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(loaded):
+        upserts.append_landed(read_table(spark, root, "shop_orders"), f"{table}/landed")
+    upserts.append_changes(topics.decode_topic(_messages(spark, root), "orders"), f"{table}/changes", ORDERS)
+    return upserts.current_rows(spark, f"{table}/*", ORDERS, ["order_id"])
 
 
-def resume_topic_read_committed(spark: SparkSession, root: str, commit_log: str) -> DataFrame:
-    """Fact-topic messages after the positions in ``commit_log``; records the new positions."""
-    from bazaar.sources.commits import resume_and_commit
+def resume_topic_read_committed(spark: SparkSession, root: str, commit_log: str, store: str) -> DataFrame:
+    """Store the fact-topic messages after the positions in ``commit_log``, then record the new positions.
 
-    return resume_and_commit(spark, _messages(spark, root), commit_log)
+    Returns the messages this run stored, in a folder of their own under ``store``.
+    """
+    target = f"{store.rstrip('/')}/{uuid.uuid4().hex}"
+    process_new_messages(_messages(spark, root), commit_log, lambda read: read.write.parquet(target))
+    return spark.read.parquet(target)
 
 
 def write_quarantine(spark: SparkSession, root: str, database: str, location: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every run writes to a database or folder of its own under the shared folder, so
 a rerun never doubles rows and a run that was cut off leaves earlier results
-whole. The rows returned are read back from what was written: nothing is
+whole. The rows returned are read back from what was written, and sorted again
+where an order is promised, since a table's files are read in any order: nothing is
 computed twice. To add to a lasting table, give the jobs in ``rule_jobs`` a database.
 """
 
@@ -40,8 +41,9 @@ def enrich_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_hourly_value(spark: SparkSession, root: str) -> DataFrame:
-    """Value per buyer record and purchase hour, appended to ``customer_score_data``."""
-    return _appended(rule_jobs.customer_hourly_value(spark, root), "customer_score_data")
+    """Value per buyer record and purchase hour, appended to ``customer_score_data``; highest first."""
+    rows = _appended(rule_jobs.customer_hourly_value(spark, root), "customer_score_data")
+    return rows.orderBy(F.desc("Total_Order_Value"), "customer_id", "window_start")
 
 
 def delivery_delay(spark: SparkSession, root: str) -> DataFrame:
@@ -55,8 +57,9 @@ def high_value_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_hourly_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Sales per category and purchase hour, appended to ``top_selling_product_category``."""
-    return _appended(rule_jobs.category_hourly_sales(spark, root), "top_selling_product_category")
+    """Sales per category and purchase hour, appended to ``top_selling_product_category``; by category."""
+    rows = _appended(rule_jobs.category_hourly_sales(spark, root), "top_selling_product_category")
+    return rows.orderBy("product_category_name", "window_start")
 
 
 def payment_discount(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +105,8 @@ def landing_csv_to_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def resume_topic_read(spark: SparkSession, root: str) -> DataFrame:
     """Every fact message of a first read, stored before its positions are committed."""
-    return topic_jobs.resume_topic_read_committed(spark, root, f"{job_dir(spark, 'resume_topic_read')}/commits")
+    base = job_dir(spark, "resume_topic_read")
+    return topic_jobs.resume_topic_read_committed(spark, root, f"{base}/commits", f"{base}/messages")
 
 
 def merge_order_updates(spark: SparkSession, root: str) -> DataFrame:

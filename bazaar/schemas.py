@@ -119,6 +119,19 @@ ENTITY_TOPICS: dict[str, str] = {
     "sellers": "sellers",
 }
 
+# The columns that tell one entity of its kind from another.
+ENTITY_KEYS: dict[str, tuple[str, ...]] = {
+    "shop_orders": ("order_id",),
+    "order_items": ("order_id", "order_item_id"),
+    "order_payments": ("order_id", "payment_sequential"),
+    "products": ("product_id",),
+    "customers": ("customer_id",),
+    "sellers": ("seller_id",),
+}
+
+# Every topic and the schema its JSON values decode with.
+TOPIC_SCHEMAS: dict[str, T.StructType] = {ENTITY_TOPICS[name]: schema for name, schema in ENTITY_SCHEMAS.items()}
+
 # The three fact topics and the schema their JSON values decode with.
 FACT_TOPIC_SCHEMAS: dict[str, T.StructType] = {
     "orders": ORDERS,

@@ -1,15 +1,16 @@
 """Committed read positions per topic partition, kept as an append-only log.
 
-Each run appends the greatest offset it read per (topic, partition) as new
-files in the log folder; the committed position of a partition is the
-greatest offset recorded for it. Nothing is rewritten, so a crash between
-reading and recording only makes the next run read those messages again.
+Each run appends the greatest offset it processed per (topic, partition) as new
+files in the log folder; the committed position of a partition is the greatest
+offset recorded for it. Positions are recorded only after the messages were
+processed, so a stop in between makes the next run process them again and
+never skips any.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +47,19 @@ def record_commits(read: DataFrame, path: str) -> None:
     )
 
 
-def resume_and_commit(
-    spark: SparkSession, messages: DataFrame, path: str, topic_names: Iterable[str] = tuple(FACT_TOPIC_SCHEMAS)
-) -> DataFrame:
-    """Messages after the committed positions; records the new positions before returning.
+def process_new_messages(
+    messages: DataFrame,
+    path: str,
+    process: Callable[[DataFrame], None],
+    topic_names: Iterable[str] = tuple(FACT_TOPIC_SCHEMAS),
+) -> None:
+    """Hand the messages after the committed positions to ``process``, then record the new positions.
 
-    The returned frame is checkpointed, so what was recorded is exactly what
-    it holds even if the topic grows meanwhile.
+    The messages are checkpointed first, so what is recorded is exactly what
+    was processed even if the topic grows meanwhile. After a stop ``process``
+    may get messages again and has to bear that.
     """
+    spark = messages.sparkSession
     read = checkpointed(topics.resume_topic_read(messages, read_commits(spark, path), topic_names))
+    process(read)
     record_commits(read, path)
-    return read

@@ -73,7 +73,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is None:
         from bazaar.schemas import CSV_LINES, MESSAGES
 
-        schema = {"topic_messages": MESSAGES, "csv_lines": CSV_LINES}.get(name)
+        schema = {"topic_messages": MESSAGES, "dimension_messages": MESSAGES, "csv_lines": CSV_LINES}.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

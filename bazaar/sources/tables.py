@@ -53,16 +53,22 @@ def _is_v2_catalog(spark: SparkSession, table: str) -> bool:
     return spark.conf.get(f"spark.sql.catalog.{head}", None) is not None
 
 
-def replace_sorted(df: DataFrame, table: str, sort_key: str | list[str], path: str | None = None,
-                   partitions: int | None = None) -> None:
-    """Write ``df`` as ``table`` ordered by ``sort_key``, replacing previous rows.
-
-    ``repartitionByRange`` samples the key to cut balanced ranges, then each
-    partition is sorted locally: a global order without one sorted task.
-    """
+def _sorted_by(df: DataFrame, sort_key: str | list[str], partitions: int | None = None) -> DataFrame:
+    """A global order without one sorted task: balanced ranges of the key, each sorted by itself."""
     keys = [sort_key] if isinstance(sort_key, str) else list(sort_key)
     ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    writer = ranged.sortWithinPartitions(*keys).write.mode("overwrite").format("parquet")
+    return ranged.sortWithinPartitions(*keys)
+
+
+def write_sorted(df: DataFrame, path: str, sort_key: str | list[str]) -> None:
+    """Write ``df`` to a new Parquet folder ordered by ``sort_key``."""
+    _sorted_by(df, sort_key).write.parquet(path)
+
+
+def replace_sorted(df: DataFrame, table: str, sort_key: str | list[str], path: str | None = None,
+                   partitions: int | None = None) -> None:
+    """Write ``df`` as ``table`` ordered by ``sort_key``, replacing previous rows."""
+    writer = _sorted_by(df, sort_key, partitions).write.mode("overwrite").format("parquet")
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)

@@ -17,13 +17,14 @@ object, or whose object repeats a field name, decodes to an all-null row.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.functions.once import parse_once
-from bazaar.schemas import FACT_TOPIC_SCHEMAS
+from bazaar.schemas import FACT_TOPIC_SCHEMAS, ORDERS, TOPIC_SCHEMAS
 
 JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 JSON_OPTIONS_MICROS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -137,7 +138,7 @@ def json_decode(
 
 def decode_topic(messages: DataFrame, topic: str, schema: T.StructType | None = None) -> DataFrame:
     """Messages of ``topic`` decoded, with ``partition, offset, message_timestamp`` first."""
-    schema = schema or FACT_TOPIC_SCHEMAS[topic]
+    schema = schema or TOPIC_SCHEMAS[topic]
     return json_decode(
         messages.filter(F.col("topic") == topic).withColumnRenamed("timestamp", "message_timestamp"),
         schema,
@@ -274,30 +275,29 @@ FROM topic_messages GROUP BY 1, 2
 """
 
 
-# --- current state from order messages ---------------------------------------
+# --- current state -----------------------------------------------------------
 
 
-def latest_per_order(decoded_orders: DataFrame) -> DataFrame:
-    """Per order_id, the eight order columns of its latest message.
+POSITION = ("message_timestamp", "partition", "offset")
 
-    Latest is the greatest message timestamp, then partition, then offset;
-    messages with a null order_id are ignored. ``max_by`` keeps one row per
-    key in a hash aggregate with map-side combine.
-    """
-    from bazaar.schemas import ORDERS
 
-    cols = [f.name for f in ORDERS.fields]
-    order = F.struct("message_timestamp", "partition", "offset")
-    return (
-        decoded_orders.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.max_by(F.struct(*[F.col(c).alias(c) for c in cols[1:]]), order).alias("_m"))
-        .select("order_id", *[F.col(f"_m.{c}").alias(c) for c in cols[1:]])
-    )
+def latest_rows(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Per key its row of the latest message, columns as in ``rows``; rows with a null in their key are left out.
+
+    Latest is the greatest message timestamp, then partition, then offset; a
+    null position comes before all others. ``max_by`` keeps one row per key in
+    an aggregate with map-side combine, so copies of a message cost nothing
+    after it, and taking the latest rows again changes nothing.
+    """
+    keys = list(keys)
+    others = F.struct(*[F.col(c) for c in rows.columns if c not in keys])
+    known = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    latest = rows.where(known).groupBy(*keys).agg(F.max_by(others, F.struct(*POSITION)).alias("_row"))
+    return latest.select(*[c if c in keys else F.col("_row")[c].alias(c) for c in rows.columns])
 
 
 def merge_order_updates(orders: DataFrame, decoded_orders: DataFrame) -> DataFrame:
     """``orders`` with each order that has messages replaced by its latest message's row."""
-    latest = latest_per_order(decoded_orders)
+    latest = latest_rows(decoded_orders, ["order_id"]).select(*ORDERS.names)
     kept = orders.join(latest.select("order_id"), "order_id", "left_anti")
     return kept.unionByName(latest)

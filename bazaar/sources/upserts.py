@@ -1,83 +1,49 @@
-"""Keep a current-state orders table up to date from order messages.
-
-The table is Parquet, hash-partitioned by ``order_id`` into a fixed number of
-buckets, and holds beside the eight order columns the position of the
-message each row came from. An upsert reads only the buckets its updates
-touch (partition pruning), keeps per order the row with the latest message
-position, cuts the lineage with a reliable checkpoint, and overwrites just
-those buckets (dynamic partition overwrite). Replaying the same updates
-gives the same rows, and an update older than the held row does not replace
-it. Rows loaded from the orders table carry no position, so any message
-replaces them.
+"""Keep a current-state table up to date by appending changes.
+
+The table is an ordinary Parquet folder of rows with the position of the
+message each came from. A merge only appends, so a crash can neither lose nor
+damage rows that are there, and a merge that is run again adds copies that
+change nothing: readers take each key's row with the latest position. Rows
+loaded from a landed table have no position, so any message replaces them.
+``compacted`` writes the current rows to a new folder, for tables that have
+collected many changes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from bazaar.schemas import ORDERS
-from bazaar.session import checkpointed
-
-ORDER_COLUMNS = [f.name for f in ORDERS.fields]
-POSITION = ["_msg_ts", "_msg_partition", "_msg_offset"]
-BUCKET = "_bucket"
-TABLE_SCHEMA = (
-    ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDERS.fields)
-    + ", _msg_ts timestamp, _msg_partition int, _msg_offset bigint, _bucket int"
-)
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
-
+from bazaar.sources.topics import POSITION, latest_rows
 
-def with_position(decoded_orders: DataFrame) -> DataFrame:
-    """Decoded order messages as table rows with their message position."""
-    return decoded_orders.filter(F.col("order_id").isNotNull()).select(
-        *ORDER_COLUMNS,
-        F.col("message_timestamp").alias("_msg_ts"),
-        F.col("partition").alias("_msg_partition"),
-        F.col("offset").alias("_msg_offset"),
-    )
+_POSITION_SCHEMA = "message_timestamp timestamp, partition int, offset bigint"
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    pos = F.struct(*[F.col(c) for c in POSITION])
-    payload = F.struct(*[F.col(c) for c in ORDER_COLUMNS[1:] + POSITION])
-    return rows.groupBy("order_id").agg(F.max_by(payload, pos).alias("_r")).select(
-        "order_id", *[F.col(f"_r.{c}").alias(c) for c in ORDER_COLUMNS[1:] + POSITION]
-    )
+def table_schema(schema: T.StructType) -> T.StructType:
+    """The columns of a current-state table: the entity's and the position."""
+    return T.StructType(schema.fields + T.StructType.fromDDL(_POSITION_SCHEMA).fields)
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def append_landed(rows: DataFrame, path: str) -> None:
+    """Load landed rows, which any message replaces."""
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(_POSITION_SCHEMA)]
+    rows.select("*", *nothing).write.mode("append").parquet(path)
 
 
-def create_orders_table(orders: DataFrame, path: str, buckets: int = 64) -> None:
-    """Write a current-state orders table from landed orders (no message positions)."""
-    rows = orders.select(*ORDER_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in
-                                          zip(POSITION, ["timestamp", "int", "bigint"])])
-    _write_buckets(_latest(rows).withColumn(BUCKET, _bucket(buckets)), path)
+def append_changes(decoded: DataFrame, path: str, schema: T.StructType) -> None:
+    """Merge decoded messages into the table; safe to repeat after a stop at any point."""
+    decoded.select(*schema.names, *POSITION).write.mode("append").parquet(path)
 
 
-def upsert_orders(spark: SparkSession, path: str, decoded_orders: DataFrame, buckets: int = 64) -> None:
-    """Merge decoded order messages into the table at ``path`` in place."""
-    updates = checkpointed(_latest(with_position(decoded_orders)).withColumn(BUCKET, _bucket(buckets)))
-    touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.schema(TABLE_SCHEMA).parquet(path).filter(F.col(BUCKET).isin(touched)).select(*ORDER_COLUMNS, *POSITION, BUCKET)
-    merged = _latest(current.drop(BUCKET).unionByName(updates.drop(BUCKET))).withColumn(BUCKET, _bucket(buckets))
-    _write_buckets(checkpointed(merged), path)
+def current_rows(spark: SparkSession, path: str, schema: T.StructType, keys: Iterable[str]) -> DataFrame:
+    """The table's current row per key, in the entity's columns."""
+    changes = spark.read.schema(table_schema(schema)).parquet(path)
+    return latest_rows(changes, keys).select(*schema.names)
 
 
-def read_orders_table(spark: SparkSession, path: str) -> DataFrame:
-    """The eight order columns of the current-state table."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(path).select(*ORDER_COLUMNS)
+def compacted(spark: SparkSession, path: str, target: str, schema: T.StructType, keys: Iterable[str]) -> None:
+    """Write the table's current rows, with their positions, as a new table at ``target``."""
+    latest_rows(spark.read.schema(table_schema(schema)).parquet(path), keys).write.parquet(target)

@@ -9,8 +9,8 @@ returns the job's result as a batch DataFrame over what the sink holds.
 * ``stream_approx_hourly_buyers`` and ``stream_order_status_counts`` keep
   streaming aggregates in the state store and write each epoch's complete
   result to its own folder; readers take the latest complete epoch.
-* ``stream_order_upserts`` merges each micro-batch into a bucketed
-  current-state table (``bazaar.sources.upserts``); a replay is idempotent.
+* ``stream_order_upserts`` merges each micro-batch into a current-state
+  table (``bazaar.sources.upserts``); a replay is idempotent.
 * Results that must count late messages however late read the landed fact
   stream and merge at read time (``bazaar.streaming.merge``).
 
@@ -22,7 +22,6 @@ code runs on Kafka with a processing-time trigger.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Callable
 
@@ -34,7 +33,7 @@ from bazaar.schemas import MESSAGES, ORDERS
 from bazaar.session import job_dir
 from bazaar.sources.files import read_table, table_path
 from bazaar.sources.topics import decode_topic
-from bazaar.sources.upserts import create_orders_table, read_orders_table, upsert_orders
+from bazaar.sources.upserts import append_changes, current_rows
 from bazaar.streaming import merge, transforms
 
 
@@ -107,19 +106,23 @@ def run_complete_epochs(
     return q
 
 
-def latest_epoch(spark: SparkSession, sink: str) -> DataFrame:
-    """The most recent complete epoch written by ``run_complete_epochs``."""
+def latest_complete(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """The last subfolder by name in which ``marker`` exists, or None."""
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(sink)
+    root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = sorted(
-        s.getPath().toString()
-        for s in fs.listStatus(root)
-        if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    )
-    if not done:
+    if not fs.exists(root):
+        return None
+    found = (s.getPath() for s in fs.listStatus(root) if s.isDirectory())
+    return max((p.toString() for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, marker))), default=None)
+
+
+def latest_epoch(spark: SparkSession, sink: str) -> DataFrame:
+    """The most recent complete epoch written by ``run_complete_epochs``."""
+    latest = latest_complete(spark, sink)
+    if latest is None:
         raise RuntimeError(f"no complete epoch under {sink}")
-    return spark.read.parquet(done[-1])
+    return spark.read.parquet(latest)
 
 
 # --- jobs --------------------------------------------------------------------
@@ -165,75 +168,9 @@ def stream_approx_hourly_buyers(spark: SparkSession, root: str, work: str | None
 
 
 def land_facts(spark: SparkSession, root: str, work: str | None = None, name: str = "landed_facts") -> DataFrame:
-    """Land decoded order and item messages with exactly-once output; return what the merges read.
-
-    That is the latest compaction (see ``compact_facts``) plus the files
-    landed after it, or everything landed when nothing was compacted yet.
-    """
+    """Land decoded order and item messages with exactly-once output; return everything landed so far."""
     base = work or job_dir(spark, name)
-    run_stream(spark, message_stream(spark, table_path(root, "topic_messages")), transforms.landed_facts, base)
-    return read_facts(spark, base)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _latest_compaction(spark: SparkSession, base: str) -> tuple[str | None, set[str]]:
-    root, fs = _fs(spark, f"{base}/compacted")
-    if not fs.exists(root):
-        return None, set()
-    done = sorted(
-        s.getPath().toString() for s in fs.listStatus(root)
-        if s.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    )
-    if not done:
-        return None, set()
-    latest = done[-1]
-    files = {r[0] for r in spark.read.text(f"{latest}/_files").collect()}
-    return latest, files
-
-
-def read_facts(spark: SparkSession, base: str) -> DataFrame:
-    """The latest compacted facts plus the landed files not yet compacted."""
-    landed = spark.read.parquet(f"{base}/sink")
-    latest, compacted_files = _latest_compaction(spark, base)
-    if latest is None:
-        return landed
-    fresh = [f for f in landed.inputFiles() if f not in compacted_files]
-    out = spark.read.parquet(f"{latest}/rows")
-    if fresh:
-        out = out.unionByName(spark.read.schema(landed.schema).parquet(*fresh))
-    return out
-
-
-def compact_facts(spark: SparkSession, base: str) -> None:
-    """Replace the landed facts read by the merges with a smaller equivalent.
-
-    Writes a new version under ``{base}/compacted``: the compacted rows of the
-    previous version and of every file landed since, and the list of landed
-    files it covers. Nothing is deleted; readers take the latest complete
-    version and add only files landed after it.
-    """
-    landed = spark.read.parquet(f"{base}/sink")
-    files = sorted(landed.inputFiles())
-    previous, covered = _latest_compaction(spark, base)
-    fresh = [f for f in files if f not in covered]
-    source = spark.read.schema(landed.schema).parquet(*fresh) if fresh else None
-    if previous is not None:
-        old = spark.read.parquet(f"{previous}/rows")
-        source = old if source is None else old.unionByName(source)
-    if source is None:
-        return
-    version = f"{base}/compacted/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:6]}"
-    merge.compact(source).write.parquet(f"{version}/rows")
-    spark.createDataFrame([(f,) for f in sorted(covered | set(fresh))], "value string").coalesce(1).write.text(
-        f"{version}/_files"
-    )
-    _, fs = _fs(spark, version)
-    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version}/_SUCCESS")).close()
+    return run_stream(spark, message_stream(spark, table_path(root, "topic_messages")), transforms.landed_facts, base)
 
 
 def stream_order_status_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -265,36 +202,29 @@ def stream_order_status_transitions(spark: SparkSession, root: str, work: str |
 
 
 def run_order_upserts(
-    messages: DataFrame, table: str, checkpoint: str, buckets: int = 64, trigger: dict | None = None, wait: bool = True
+    messages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, wait: bool = True
 ) -> StreamingQuery:
     """Merge every micro-batch of order messages into the current-state table at ``table``.
 
-    A replayed batch merges to the same rows, so the sink is idempotent.
+    A batch replayed after a stop adds copies of its rows, which change no current row.
     """
-    spark = messages.sparkSession
-    decoded = decode_topic(messages, "orders")
-
-    def merge_batch(batch: DataFrame, epoch: int) -> None:
-        upsert_orders(spark, table, batch, buckets)
-
-    q = (
-        decoded.writeStream.foreachBatch(merge_batch)
+    query = (
+        decode_topic(messages, "orders")
+        .writeStream.foreachBatch(lambda batch, _: append_changes(batch, table, ORDERS))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
     if wait:
-        q.awaitTermination()
-    return q
+        query.awaitTermination()
+    return query
 
 
 def stream_order_upserts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The current state of every order on the topic, kept by merging each micro-batch."""
     base = work or job_dir(spark, "stream_order_upserts")
-    table = f"{base}/orders"
-    create_orders_table(spark.createDataFrame([], ORDERS), table)
-    run_order_upserts(message_stream(spark, table_path(root, "topic_messages")), table, f"{base}/checkpoint")
-    return read_orders_table(spark, table)
+    run_order_upserts(message_stream(spark, table_path(root, "topic_messages")), f"{base}/orders", f"{base}/checkpoint")
+    return current_rows(spark, f"{base}/orders", ORDERS, ["order_id"])
 
 
 def stream_category_hourly_sales(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

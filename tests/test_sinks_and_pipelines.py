@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import rules
 from bazaar.plans import pipeline, rule_jobs, topic_jobs
-from bazaar.schemas import ENTITY_SCHEMAS, ENTITY_TOPICS, RESULT_TABLES
-from bazaar.sources import tables, topics
+from bazaar.schemas import ENTITY_SCHEMAS, ENTITY_TOPICS, ORDERS, RESULT_TABLES
+from bazaar.sources import tables, topics, upserts
+from bazaar.sources.commits import process_new_messages
 from bazaar.sources.files import load_datasets, read_table
 
 
@@ -104,20 +105,49 @@ def test_rule_job_appends_to_its_table(spark, root):
 
 def test_in_place_merge_is_idempotent(spark, root):
     table = tempfile.mkdtemp() + "/orders"
-    once = topic_jobs.merge_order_updates_in_place(spark, root, table, buckets=8).collect()
-    twice = topic_jobs.merge_order_updates_in_place(spark, root, table, buckets=8).collect()
+    once = topic_jobs.merge_order_updates_in_place(spark, root, table).collect()
+    twice = topic_jobs.merge_order_updates_in_place(spark, root, table).collect()
     pure = topic_jobs.merge_order_updates(spark, root).collect()
     assert sorted(map(tuple, once)) == sorted(map(tuple, twice)) == sorted(map(tuple, pure))
 
 
 def test_commit_log_resumes_after_last_read(spark, root):
-    log = tempfile.mkdtemp() + "/commits"
-    first = topic_jobs.resume_topic_read_committed(spark, root, log).count()
-    second = topic_jobs.resume_topic_read_committed(spark, root, log).count()
+    log, store = tempfile.mkdtemp() + "/commits", tempfile.mkdtemp()
+    first = topic_jobs.resume_topic_read_committed(spark, root, log, store).count()
+    second = topic_jobs.resume_topic_read_committed(spark, root, log, store).count()
     fact = read_table(spark, root, "topic_messages").filter(F.col("topic").isin("orders", "orderItems", "orderPayments"))
     assert first == fact.count() and second == 0
 
 
+def test_a_stop_before_the_commit_skips_no_message(spark, root):
+    log = tempfile.mkdtemp() + "/commits"
+    messages = read_table(spark, root, "topic_messages").where("topic = 'orders'")
+    seen = []
+
+    def stopped(read):
+        seen.append(read.count())
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        process_new_messages(messages, log, stopped)
+    for _ in range(2):
+        process_new_messages(messages, log, lambda read: seen.append(read.count()))
+    assert seen == [messages.count()] * 2 + [0]
+
+
+def test_a_merge_stopped_half_way_loses_and_doubles_nothing(spark, root):
+    table = tempfile.mkdtemp() + "/orders"
+    decoded = topics.decode_topic(read_table(spark, root, "topic_messages"), "orders")
+    upserts.append_landed(read_table(spark, root, "shop_orders"), f"{table}/landed")
+    upserts.append_changes(decoded.where("offset % 3 = 0"), f"{table}/changes", ORDERS)  # what the stopped run wrote
+    merged = topic_jobs.merge_order_updates_in_place(spark, root, table)
+    want = sorted(map(tuple, topic_jobs.merge_order_updates(spark, root).collect()))
+    assert sorted(map(tuple, merged.collect())) == want
+    upserts.compacted(spark, f"{table}/*", f"{table}-new", ORDERS, ["order_id"])
+    assert spark.read.parquet(f"{table}-new").count() == len(want)
+    assert sorted(map(tuple, upserts.current_rows(spark, f"{table}-new", ORDERS, ["order_id"]).collect())) == want
+
+
 def test_landing_tables_created_only_if_absent(spark, root):
     db, loc = _db(), tempfile.mkdtemp()
     a = topic_jobs.write_landing_tables(spark, root, db, loc)["customers"].count()

@@ -255,34 +255,6 @@ def test_watermarked_hourly_sales_on_made_up_messages(spark, work):
     shutil.rmtree(src)
 
 
-def test_compaction_keeps_every_merged_result(spark, root, work):
-    src = tempfile.mkdtemp(prefix="bazaar-src-")
-    table = pq.read_table(os.path.join(root, "topic_messages.parquet"))
-    cut = pc.less_equal(table["offset"], 60)
-    os.makedirs(f"{src}/topic_messages.parquet")
-    pq.write_table(table.filter(cut), f"{src}/topic_messages.parquet/a.parquet")
-    for name in ("products", "customers"):
-        pq.write_table(pq.read_table(os.path.join(root, f"{name}.parquet")), f"{src}/{name}.parquet")
-    merged_jobs = [
-        jobs.stream_category_hourly_sales,
-        jobs.stream_customer_hourly_value,
-        jobs.stream_order_status_transitions,
-        jobs.stream_rapid_repeat_purchases,
-    ]
-    jobs.land_facts(spark, src, work)
-    jobs.compact_facts(spark, work)
-    pq.write_table(table.filter(pc.invert(cut)), f"{src}/topic_messages.parquet/b.parquet")
-    full = {j.__name__: j(spark, root, tempfile.mkdtemp(prefix="bazaar-full-")).collect() for j in merged_jobs}
-    for round_ in range(2):
-        for j in merged_jobs:
-            got = j(spark, src, work).collect()
-            assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, full[j.__name__]), key=repr), (j.__name__, round_)
-        jobs.compact_facts(spark, work)
-    landed = spark.read.parquet(f"{work}/sink").count()
-    assert jobs.read_facts(spark, work).count() < landed
-    shutil.rmtree(src)
-
-
 def test_a_late_order_is_dropped_by_the_watermark_but_counted_by_the_merge(spark, work):
     import datetime as dt
     import json

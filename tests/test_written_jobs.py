@@ -37,3 +37,22 @@ def test_job_writes_its_rows_and_returns_them(spark, data_dir, written, computed
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
     if target:
         assert all(target in path for path in got.inputFiles())
+
+
+@pytest.mark.parametrize("job", [written_jobs.customer_hourly_value, written_jobs.category_hourly_sales])
+def test_rows_keep_their_order_over_several_files(spark, data_dir, job):
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # one file per sorted partition, each read by itself
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))
+    try:
+        got = job(spark, os.path.join(data_dir, "sf0.01"))
+        rows = got.collect()
+        assert len(got.inputFiles()) > 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    if job is written_jobs.customer_hourly_value:
+        values = [r.Total_Order_Value for r in rows]
+        assert values == sorted(values, key=lambda v: (v is None, -(v or 0)))
+    else:
+        assert [r.product_category_name for r in rows] == sorted(r.product_category_name for r in rows)
