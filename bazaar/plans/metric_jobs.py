@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import metrics
+from bazaar.operators import dashboards, metrics
 from bazaar.sources.files import read_table
 from bazaar.sources.tables import ensure_database, replace_sorted
 
@@ -126,3 +126,13 @@ def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
 def payment_installment_profile(spark: SparkSession, root: str) -> DataFrame:
     """Payments per type and installment count."""
     return metrics.payment_installment_profile(*_t(spark, root, "order_payments"))
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Live sales by month, category and buyer state with all subtotals."""
+    return dashboards.sales_cube(*_t(spark, root, "shop_orders", "order_items", "products", "customers"))
+
+
+def delivery_promise_by_lane(spark: SparkSession, root: str, share: float = 0.95) -> DataFrame:
+    """Days to promise between each seller state and buyer state."""
+    return dashboards.delivery_promise_by_lane(*_t(spark, root, "shop_orders", "order_items", "customers", "sellers"), share)

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.schemas import ORDERS
-from bazaar.sources import landing, topics, upserts
+from bazaar.sources import drift, landing, topics, upserts
 from bazaar.sources.commits import process_new_messages
 from bazaar.sources.files import read_table
 
@@ -106,3 +106,8 @@ def write_landing_tables(spark: SparkSession, root: str, database: str, location
         df.write.mode("ignore").option("path", f"{location}/landed_{name}").saveAsTable(table)
         out[name] = spark.table(table)
     return out
+
+
+def topic_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types that the messages of all six topics carry, against their schemas."""
+    return drift.topic_schema_drift(_messages(spark, root).unionByName(read_table(spark, root, "dimension_messages")))

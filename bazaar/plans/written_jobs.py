@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.operators.profiles import column_profiles
 from bazaar.plans import metric_jobs, pipeline, rule_jobs, topic_jobs
-from bazaar.schemas import ENTITY_TOPICS
+from bazaar.schemas import ENTITY_TOPICS, RESULT_TABLES
 from bazaar.session import job_dir
 from bazaar.sources import tables, topics
+from bazaar.sources.files import load_datasets
 
 
 def _appended(rows: DataFrame, table: str) -> DataFrame:
@@ -120,3 +122,23 @@ def publish_entities_to_topics(spark: SparkSession, root: str) -> DataFrame:
     pipeline.publish_entities(spark, root, fmt="parquet", path=location)
     published = topics.topic_read(spark, ENTITY_TOPICS.values(), fmt="parquet", path=location)
     return published.select(F.col("topic").cast("string").alias("topic"), "key", "value")
+
+
+def sink_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Append the nine rules' results to empty tables, columns in reverse order; profile what is read back.
+
+    Shows that appends match columns by name and that every table is stored by its sort key.
+    """
+    database, location = tables.run_database(spark, "sink_round_trip")
+    results = pipeline.nine_rules(*load_datasets(spark, root).values())
+    read_back = {}
+    for name, rows in results.items():
+        table = f"`{database}`.`{name}`"
+        tables.table_append(rows.limit(0), table, path=f"{location}/{name}")
+        tables.append_sorted(rows.select(*reversed(rows.columns)), table, RESULT_TABLES[name])
+        read_back[name] = tables.table_scan(spark, table)
+    keys = F.create_map(*[F.lit(x) for pair in RESULT_TABLES.items() for x in pair])
+    is_key = keys[F.col("table_name")] == F.col("column_name")
+    return column_profiles(read_back).select(
+        "table_name", "column_name", "position", is_key.alias("is_sort_key"), "n_rows", "n_filled", "n_distinct"
+    )

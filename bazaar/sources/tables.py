@@ -65,6 +65,11 @@ def write_sorted(df: DataFrame, path: str, sort_key: str | list[str]) -> None:
     _sorted_by(df, sort_key).write.parquet(path)
 
 
+def append_sorted(df: DataFrame, table: str, sort_key: str | list[str]) -> None:
+    """Append ``df`` to ``table`` by column name, each new file holding a range of ``sort_key`` in order."""
+    table_append(_sorted_by(df, sort_key), table)
+
+
 def replace_sorted(df: DataFrame, table: str, sort_key: str | list[str], path: str | None = None,
                    partitions: int | None = None) -> None:
     """Write ``df`` as ``table`` ordered by ``sort_key``, replacing previous rows."""

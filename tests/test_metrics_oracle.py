@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from bazaar.operators import metrics
+from bazaar.operators import dashboards, metrics
 from bazaar.plans import metric_jobs
 from tests.oracle import assert_same, duck
 
@@ -32,6 +32,8 @@ CASES = [
     (metric_jobs.fraud_alerts, metrics.FRAUD_ALERTS_SQL),
     (metric_jobs.order_status_funnel, metrics.ORDER_STATUS_FUNNEL_SQL),
     (metric_jobs.payment_installment_profile, metrics.PAYMENT_INSTALLMENT_PROFILE_SQL),
+    (metric_jobs.sales_cube, dashboards.SALES_CUBE_SQL),
+    (metric_jobs.delivery_promise_by_lane, dashboards.DELIVERY_PROMISE_BY_LANE_SQL),
 ]
 
 
@@ -43,7 +45,7 @@ def test_metric_matches_sql(spark, data_dir, folder, job, sql):
 
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0].__name__ in {
-    "daily_sales_trend", "monthly_cohort_retention", "average_delivery_delay", "order_status_funnel"}],
+    "daily_sales_trend", "monthly_cohort_retention", "average_delivery_delay", "order_status_funnel", "sales_cube"}],
     ids=lambda c: getattr(c, "__name__", "sql"))
 def test_dates_do_not_depend_on_session_time_zone(spark, data_dir, job, sql):
     root = os.path.join(data_dir, "sf0.01")
