@@ -13,9 +13,9 @@ rounded, and a document of the size of what is then missing or over is added or
 dropped.
 
 Edge cases: a null or blank text has size 0 and is never taken; documents
-without a source form a source of their own, weighed last; rows that repeat id
-and text are settled as one; an empty table gives an empty result. All random
-choices come from hashes of ids and texts, so reruns agree.
+without a source form a source of their own, weighed last; rows that repeat id,
+text and source are settled as one; an empty table gives an empty result. All random
+choices come from hashes of the rows, so reruns agree.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def word_count(text: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """A hash of id and text; rows that agree in both are settled as one."""
-    return F.xxhash64("doc_id", "text")
+    """A hash of id, text and source; rows that agree in all three are settled as one."""
+    return F.xxhash64("doc_id", "text", F.col("text").isNull(), "source")  # a null alone leaves the hash as it is
 
 
 def cycling_weight(cycle: int = 3) -> Column:

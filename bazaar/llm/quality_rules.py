@@ -32,7 +32,8 @@ BOILERPLATE = re.compile(
     rb"|enable javascript|subscribe to our newsletter|skip to (main )?content",
     re.IGNORECASE,
 )
-BREAKS = re.compile(rb"[^\x00-\x7F]+|[A-Za-z]+")
+# Marks that end a sentence or clause: Latin, East Asian, Indic, Arabic, Armenian, Ethiopic, Khmer, Burmese, Tibetan.
+SENTENCE_MARKS = tuple(mark.encode() for mark in '.!?:;"…。！？।॥؟۔؛։።។။།')
 
 RESULT = T.StructType(
     [T.StructField(n, T.LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
@@ -67,7 +68,7 @@ def line_fails(line: bytes, rules: Rules) -> bool:
             return True
     if len(line) < 400 and BOILERPLATE.search(line):
         return True
-    ended = any(c in line for c in (b".", b"!", b"?", b":", b";", b'"', b"\xe3\x80\x82"))
+    ended = any(mark in line for mark in SENTENCE_MARKS)
     return not ended and len(line.split()) >= rules.fragment_words
 
 

@@ -66,10 +66,12 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, text: str = "text") ->
     table = spark.createDataFrame(list(placed.items()), "_entry string, _shard int")
     whole = F.broadcast(table.where(F.length("_entry") == 32))
     bundles = F.broadcast(table.where(F.length("_entry") < 32))
-    rows = docs.drop("shard").withColumn("_group", group_key(text))
-    rows = rows.join(whole.toDF("_whole", "_own"), F.hex("_group") == F.col("_whole"), "left")
-    rows = rows.join(bundles, F.pmod(F.xxhash64("_group"), F.lit(parts)).cast("string") == F.col("_entry"), "left")
-    return rows.withColumn("shard", F.coalesce("_own", "_shard")).drop("_group", "_whole", "_own", "_entry", "_shard")
+    # The row travels whole, so no column of it can clash with those used here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), group_key(text).alias("group"))
+    rows = rows.join(whole.toDF("_whole", "_own"), F.hex("group") == F.col("_whole"), "left")
+    rows = rows.join(bundles, F.pmod(F.xxhash64("group"), F.lit(parts)).cast("string") == F.col("_entry"), "left")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != "shard"]
+    return rows.select(*kept, F.coalesce("_own", "_shard").alias("shard"))
 
 
 def number_slots(rows: DataFrame) -> DataFrame:

@@ -82,3 +82,10 @@ def test_query_columns(spark, data_dir):
     out = document_mix(spark, f"{data_dir}/sf0.001")
     assert dict(out.dtypes) == {"doc_id": "bigint", "size": "bigint", "source_size": "bigint", "target": "double", "taken": "bigint"}
     assert out.where("taken > 3 * size").count() == 0
+
+
+def test_a_document_under_two_sources_is_two_documents(spark):
+    rows = [(i, f"one {i} " * (i % 30 + 1), source, 1) for i in range(500) for source in ("a", "b")]
+    rows += [(1000, None, "x", 1), (1000, "x", None, 1)]
+    sizes = document_sizes(spark.createDataFrame(rows, SCHEMA))
+    assert choose_copies(sizes, source_targets(sizes)).count() == len(rows)

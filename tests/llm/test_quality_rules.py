@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from bazaar.llm.quality_rules import RESULT, apply_rules, keep_good_documents
+from bazaar.llm.quality_rules import RESULT, Rules, apply_rules, keep_good_documents, line_fails
 from tests.llm.rows import BLANK_WORD, ODD_TEXTS, prose
 
 SCHEMA = "doc_id long, text string, source string"
@@ -57,3 +57,10 @@ def test_empty_table_and_clashing_names(spark):
     assert out.columns == docs.columns
     assert out.collect() == docs.collect()
     assert keep_good_documents(docs.where("doc_id > 5")).count() == 0
+
+
+def test_sentences_of_other_scripts_end_too():
+    hindi, arabic, chinese = "यह एक वाक्य है " * 4 + "।", "هل هذه جملة طويلة " * 4 + "؟", "这 是 一 句 话 " * 4 + "！"
+    for line in (hindi, arabic, chinese):
+        assert not line_fails(line.encode(), Rules())
+        assert line_fails(line[:-1].encode(), Rules())
