@@ -17,7 +17,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 
-GROUP_BYTES = 4 << 20  # texts handled in one numpy pass; one longer text is a group of its own
+GROUP_BYTES = 1 << 20  # texts handled in one numpy pass; one longer text is a group of its own
 SPAN = 1 << 20  # bytes whose running hash is held at once
 MULTIPLIER = 0x9E3779B97F4A7C15
 
