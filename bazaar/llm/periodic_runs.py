@@ -69,7 +69,8 @@ def split_by_frequency(words: np.ndarray, segment: np.ndarray, size: RunSize) ->
 
     ``words`` and ``segment`` number the words and the texts they belong to.
     """
-    at = np.arange(len(words))
+    at = np.flatnonzero(np.bincount(segment)[segment] >= size.words)
+    segment = segment[at]
     stable: list[tuple[np.ndarray, np.ndarray]] = []
     settled = 0
     while len(at):

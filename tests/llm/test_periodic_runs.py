@@ -78,3 +78,9 @@ def test_digests_report_the_most_repeated_run(spark):
     assert got[2][1:] == (0, None, None, None, None, sha256(b"").hexdigest(), sha256(b"").hexdigest())
     assert got[3].collapsed_sha256 == sha256(b"plain words").hexdigest()
     assert run_digests(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text", ["a b c a b c a b c", "a", " "])
+def test_a_short_text_alone_has_no_runs(spark, text):
+    row = find_runs(spark.createDataFrame([(text,)], "text string")).first()
+    assert (row.runs, row.collapsed) == ([], text.strip())
