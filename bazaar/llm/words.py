@@ -123,8 +123,10 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def groups(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
-    """``batch`` in slices whose ``column`` holds about GROUP_BYTES, each with its texts as bytes."""
+def groups(
+    batch: pa.RecordBatch, column: str = "text", most: int = GROUP_BYTES
+) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+    """``batch`` in slices whose ``column`` holds about ``most`` bytes, each with its texts as bytes."""
     texts = batch.column(column).cast(pa.large_binary())
     start = size = 0
     held: list[bytes | None] = []
@@ -132,7 +134,7 @@ def groups(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
         value = text.as_py()
         held.append(value)
         size += len(value or b"")
-        if size >= GROUP_BYTES or row == len(texts) - 1:
+        if size >= most or row == len(texts) - 1:
             yield batch.slice(start, len(held)), held
             start, size, held = row + 1, 0, []
 
