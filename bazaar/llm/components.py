@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from bazaar.session import checkpointed
 
+EDGES_PER_TASK = 200_000  # a small graph takes few tasks and files, however many partitions shuffles have
 
-def _hang_on_least(edges: DataFrame, towards_all: bool) -> DataFrame:
+
+def _hang_on_least(edges: DataFrame, towards_all: bool, tasks: int) -> DataFrame:
     """Each node's neighbours, hung on the least node among it and them.
 
     With ``towards_all`` a node looks at all neighbours and moves the larger
@@ -22,7 +24,8 @@ def _hang_on_least(edges: DataFrame, towards_all: bool) -> DataFrame:
         near = down
         moved = down.unionByName(down.select("a", F.col("a").alias("b")))
     least = near.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    return moved.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
+    hung = moved.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
+    return hung.coalesce(tasks).distinct().coalesce(tasks)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,6 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == seen or not state[0]:
             break
         seen = state
-        edges = checkpointed(_hang_on_least(_hang_on_least(edges, True), False))
+        tasks = 1 + state[0] // EDGES_PER_TASK
+        edges = checkpointed(_hang_on_least(_hang_on_least(edges.coalesce(tasks), True, tasks), False, tasks))
     roots = edges.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
