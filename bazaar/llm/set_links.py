@@ -23,25 +23,29 @@ def further_links(compared: DataFrame, joined: DataFrame, percent: int) -> DataF
 
     Two sets differ in exactly those shingles that only one of them has among its edits.
     """
+    # The edits are long: they are shuffled to be counted and for members that may have a partner, not in between.
+    sets = compared.select(F.col("b").alias("centre"), F.col("a").alias("node"), "edits")
     members = compared.select(F.col("b").alias("centre"), F.col("a").alias("node"), F.col("size_a").alias("size"),
-                              "edits", is_link(percent).alias("linked"))
+                              F.size("edits").alias("n_edits"), is_link(percent).alias("linked"))
     members = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = members.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = checkpointed(members.join(mixed.select("centre"), "centre"))
-    single = members.select("centre", "node", F.explode("edits").alias("edit")).groupBy("centre", "edit").agg(
+    mixed = checkpointed(mixed.select("centre"))
+    single = sets.join(mixed, "centre").select("centre", "node", F.explode("edits").alias("edit")).groupBy("centre", "edit").agg(
         F.count("*").alias("n"), F.max("node").alias("node")).where("n = 1")
     own = single.groupBy("centre", "node").agg(F.count("*").alias("own"))
     # Sets of sizes m and n are linked if they differ in at most rate * (m + n) shingles.
     rate = (100 - percent) / (100 + percent)
-    far = F.size("edits") - rate * F.col("size")
-    shared = F.size("edits") - F.coalesce("own", F.lit(0))
-    placed = members.join(own, ["centre", "node"], "left").select(
-        "centre", "node", "component", "linked", "size", "edits", far.alias("far"), (far - 2 * shared).alias("near"))
+    far = F.col("n_edits") - rate * F.col("size")
+    shared = F.col("n_edits") - F.coalesce("own", F.lit(0))
+    placed = checkpointed(members.join(mixed, "centre").join(own, ["centre", "node"], "left").select(
+        "centre", "node", "component", "linked", "size", far.alias("far"), (far - 2 * shared).alias("near")))
     # A pair is possible if far + near <= 0 both ways; first drop members without any possible partner.
     reach = placed.groupBy("centre").agg(F.min("near").alias("least_near"), F.min(F.when(~F.col("linked"), F.col("far"))).alias("least_far"))
-    placed = checkpointed(placed.join(reach, "centre"))
-    loose = placed.where("not linked and far + least_near <= 1e-6").select("centre", *[F.col(c).alias(f"_{c}") for c in ("node", "component", "size", "edits", "far", "near")])
-    partners = placed.where("near + least_far <= 1e-6")
+    is_loose, is_partner = "not linked and far + least_near <= 1e-6", "near + least_far <= 1e-6"
+    left = placed.join(reach, "centre").where(f"({is_loose}) or {is_partner}")
+    left = checkpointed(left.join(sets, ["centre", "node"]))
+    loose = left.where(is_loose).select("centre", *[F.col(c).alias(f"_{c}") for c in ("node", "component", "size", "edits", "far", "near")])
+    partners = left.where(is_partner)
     possible = "component <> _component and far + _near <= 1e-6 and _far + near <= 1e-6"
     differ = "size(edits) + size(_edits) - 2 * size(array_intersect(edits, _edits))"
     similar = f"100 * (size + _size - ({differ})) >= {percent} * (size + _size + ({differ}))"
