@@ -6,9 +6,10 @@ from bazaar.functions.timecols import (
     utc_date,
     utc_day_number,
 )
-from bazaar.functions.money import round2
+from bazaar.functions.money import cents, round2
 
 __all__ = [
+    "cents",
     "hour_window",
     "round2",
     "seconds_between",

@@ -16,3 +16,7 @@ def round2(c: Column) -> Column:
     """Round half up to two decimals."""
     return F.round(c, 2)
 
+
+def cents(c: Column) -> Column:
+    """The amount in whole cents, halves up."""
+    return F.round(round2(c) * 100).cast("bigint")

@@ -3,8 +3,8 @@
 Both prune by support first (a product in fewer than the minimum number of
 baskets cannot be part of a frequent set), so baskets shrink to their
 frequent products before any combination is formed. Pairs then come from a
-self-join of the pruned baskets on ``order_id``; a very large basket's
-partition is split by adaptive skew-join handling. Itemsets of any size come
+self-join of the pruned baskets on ``order_id``; a large basket is cut into
+parts, and each part meets the whole basket in a task of its own. Itemsets of any size come
 from Spark ML's parallel FP-growth, which never enumerates combinations that
 are not frequent.
 """
@@ -27,17 +27,23 @@ def live_baskets(orders: DataFrame, items: DataFrame) -> DataFrame:
     return items.select("order_id", "product_id").join(live, "order_id", "left_semi").distinct()
 
 
-def product_co_purchases(orders: DataFrame, items: DataFrame, min_support: int = 2) -> DataFrame:
-    """Unordered product pairs in at least ``min_support`` live orders."""
-    baskets = live_baskets(orders, items)
+def product_co_purchases(orders: DataFrame, items: DataFrame, min_support: int = 2, part_size: int = 1000) -> DataFrame:
+    """Unordered product pairs in at least ``min_support`` live orders.
+
+    A basket of more than ``part_size`` products is joined in parts of about that size.
+    """
+    baskets = checkpointed(live_baskets(orders, items))
     frequent = (
         baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_support)
     ).select("product_id")
-    pruned = baskets.join(frequent, "product_id", "left_semi")
-    a = pruned.select("order_id", F.col("product_id").alias("product_a"))
-    b = pruned.select("order_id", F.col("product_id").alias("product_b"))
+    pruned = checkpointed(baskets.join(frequent, "product_id", "left_semi"))
+    sizes = pruned.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
+    pruned = pruned.join(sizes.where("n > 1").drop("n"), "order_id")
+    part = F.pmod(F.hash("product_id"), F.col("parts"))
+    a = pruned.select("order_id", F.col("product_id").alias("product_a"), part.alias("part"))
+    b = pruned.select("order_id", F.col("product_id").alias("product_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     return (
-        a.join(b, "order_id")
+        a.join(b, ["order_id", "part"])
         .filter(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("n_orders"))

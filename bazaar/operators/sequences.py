@@ -1,7 +1,7 @@
 """Ordered operations per entity that stay balanced when one entity is hot.
 
 A plain ``Window.partitionBy(person)`` sends all of a person's rows to one
-task. Both helpers here bound a window's partition by time instead:
+task. The helpers here bound a window's partition by time instead:
 
 * ``previous_within`` finds each row's immediate predecessor (by time, then
   a tie column) when it lies at most ``horizon`` earlier. Rows are cut into
@@ -13,6 +13,8 @@ task. Both helpers here bound a window's partition by time instead:
   ``gap`` chain together). Session starts come from ``previous_within``; the
   carry of the latest start into later rows runs within (key, day) buckets
   plus a small per-bucket prefix table.
+* ``totals_before`` adds up what an entity did strictly before each row: within
+  the row's own hour, plus the totals of all earlier hours.
 """
 
 from __future__ import annotations
@@ -81,3 +83,26 @@ def sessionize(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: float) -
         .withColumn("session_start", F.coalesce(F.col("_run.t"), F.col("_carry.t")))
         .drop("_start", "_d", "_run", "_carry")
     )
+
+
+def totals_before(df: DataFrame, key: str, ts: str, sums: dict[str, str], latest: str | None = None) -> DataFrame:
+    """``df`` plus running sums over the rows of the same key with a strictly earlier time.
+
+    ``sums`` maps each new column to the column it adds up (0 if nothing is earlier);
+    ``latest`` names a new column for the latest earlier time. Rows with a null time
+    are dropped. A window holds one hour of a key, or one row for each of its hours.
+    """
+    hour = F.floor(F.unix_micros(F.col(ts)) / F.lit(3600 * _MICROS)).cast("bigint")
+    base = df.where(F.col(ts).isNotNull()).withColumns({"_hour": hour, "_at": F.unix_micros(F.col(ts))})
+    hours = base.groupBy(key, "_hour").agg(F.max(ts).alias("_latest"), *[F.sum(c).alias(f"_{out}") for out, c in sums.items()])
+    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(key, "_hour", F.max("_latest").over(earlier).alias("_latest"),
+                         *[F.sum(f"_{out}").over(earlier).alias(f"_{out}") for out in sums])
+    within = Window.partitionBy(key, "_hour").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    added = {f"_own_{out}": F.sum(c).over(within) for out, c in sums.items()}
+    rows = base.withColumns(added | {"_own_latest": F.max(ts).over(within)}).join(hours, [key, "_hour"])
+    zero = F.lit(0)
+    found = [(F.coalesce(f"_own_{out}", zero) + F.coalesce(f"_{out}", zero)).alias(out) for out in sums]
+    if latest:
+        found.append(F.coalesce("_own_latest", "_latest").alias(latest))
+    return rows.select(*df.columns, *found)

@@ -12,6 +12,11 @@ def round2(expr: str) -> str:
     return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE)"
 
 
+def cents(expr: str) -> str:
+    """DuckDB text for an amount in whole cents, halves up."""
+    return f"CAST(round({round2(expr)} * 100) AS BIGINT)"
+
+
 def utc_day(expr: str) -> str:
     """DuckDB text for the UTC day number of an instant."""
     return f"CAST(floor(epoch({expr}) / 86400) AS BIGINT)"

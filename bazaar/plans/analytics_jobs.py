@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import itemsets, models, segments, sketches
+from bazaar.operators import itemsets, models, order_features, segments, sketches
 from bazaar.sources.files import read_table
 
 
@@ -62,3 +62,8 @@ def category_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
 def payment_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Anomaly score per payment."""
     return models.payment_anomaly_scores(*_t(spark, root, "order_payments", "order_items"))
+
+
+def order_training_features(spark: SparkSession, root: str) -> DataFrame:
+    """What was known of each order when it was placed, and whether it came late."""
+    return order_features.order_training_features(*_t(spark, root, "shop_orders", "order_items", "customers"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import dashboards, metrics
+from bazaar.operators import assortment, dashboards, metrics
 from bazaar.sources.files import read_table
 from bazaar.sources.tables import ensure_database, replace_sorted
 
@@ -136,3 +136,13 @@ def sales_cube(spark: SparkSession, root: str) -> DataFrame:
 def delivery_promise_by_lane(spark: SparkSession, root: str, share: float = 0.95) -> DataFrame:
     """Days to promise between each seller state and buyer state."""
     return dashboards.delivery_promise_by_lane(*_t(spark, root, "shop_orders", "order_items", "customers", "sellers"), share)
+
+
+def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Products as A, B or C by the revenue they bring."""
+    return assortment.product_abc_classes(*_t(spark, root, "shop_orders", "order_items", "products"))
+
+
+def category_sales_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Dates on which a category sold unusually many or few items."""
+    return assortment.category_sales_alerts(*_t(spark, root, "shop_orders", "order_items", "products"))

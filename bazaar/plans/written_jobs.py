@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.operators import settlement
 from bazaar.operators.profiles import column_profiles
 from bazaar.plans import metric_jobs, pipeline, rule_jobs, topic_jobs
 from bazaar.schemas import ENTITY_TOPICS, RESULT_TABLES
-from bazaar.session import job_dir
+from bazaar.session import checkpointed, job_dir
 from bazaar.sources import tables, topics
-from bazaar.sources.files import load_datasets
+from bazaar.sources.files import load_datasets, read_table
 
 
 def _appended(rows: DataFrame, table: str) -> DataFrame:
@@ -142,3 +143,14 @@ def sink_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return column_profiles(read_back).select(
         "table_name", "column_name", "position", is_key.alias("is_sort_key"), "n_rows", "n_filled", "n_distinct"
     )
+
+
+def seller_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Payout per seller and month; the share of every order and seller is kept in ``order_seller_shares``.
+
+    Delivered orders that cannot be shared are set aside in ``unshared_orders``.
+    """
+    read = [read_table(spark, root, name) for name in ("shop_orders", "order_items", "order_payments")]
+    weighed = checkpointed(settlement.weigh_sellers(*read))
+    _appended(settlement.unshared_orders(weighed), "unshared_orders")
+    return settlement.seller_settlement(_appended(settlement.order_shares(weighed), "order_seller_shares"))
