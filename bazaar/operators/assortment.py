@@ -71,8 +71,8 @@ def category_sales_alerts(orders: DataFrame, items: DataFrame, products: DataFra
     named = products.where("product_category_name <> 'NULL'").select("product_id", "product_category_name")
     sold = distinct_items_by_order(items.select("order_id", "order_item_id", "product_id")).join(placed, "order_id").join(named, "product_id")
     counts = checkpointed(sold.groupBy("product_category_name", "sales_date").agg(F.count(F.lit(1)).alias("n_items")))
-    last = counts.agg(F.max("sales_date").alias("last"))
-    spans = counts.groupBy("product_category_name").agg(F.min("sales_date").alias("first")).join(F.broadcast(last))
+    last = counts.agg(F.max("sales_date")).scalar()
+    spans = counts.groupBy("product_category_name").agg(F.min("sales_date").alias("first")).withColumn("last", last)
     calendar = spans.select("product_category_name", F.explode(F.sequence("first", "last")).alias("sales_date"))
     daily = calendar.join(counts, ["product_category_name", "sales_date"], "left").withColumn(
         "n", F.coalesce("n_items", F.lit(0)).cast("decimal(18,0)"))

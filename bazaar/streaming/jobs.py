@@ -27,16 +27,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bazaar.schemas import MESSAGES, ORDERS
-from bazaar.session import job_dir
+from bazaar.session import RECOMMENDED_CONF, job_dir
 from bazaar.sources.files import read_table, table_path
 from bazaar.sources.topics import decode_topic
 from bazaar.sources.upserts import append_changes, current_rows
 from bazaar.streaming import merge, transforms
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 # --- sources and sinks -------------------------------------------------------
 
 
@@ -64,18 +67,33 @@ def message_stream(
     return reader.load(path)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query whose state lies in RocksDB on disk, unless the session names another store.
+
+    Spark's default keeps all keys in executor memory, which streams that must remember
+    every key outgrow. A query keeps the store that it was first started with.
+    """
+    if spark.conf.get(STATE_STORE, None):
+        return writer.start()
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def run_append(
     df: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, wait: bool = True
 ) -> StreamingQuery:
     """Append a stream to a Parquet file sink with exactly-once output."""
-    q = (
+    writer = (
         df.writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    q = _start(df.sparkSession, writer)
     if wait:
         q.awaitTermination()
     return q
@@ -94,13 +112,13 @@ def run_complete_epochs(
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("errorifexists").parquet(f"{sink}/epoch={epoch:012d}-{uuid.uuid4().hex[:8]}")
 
-    q = (
+    writer = (
         df.writeStream.outputMode("complete")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    q = _start(df.sparkSession, writer)
     if wait:
         q.awaitTermination()
     return q

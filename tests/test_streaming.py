@@ -117,6 +117,13 @@ def test_dedupe_payments_keeps_one_message_per_key(spark, any_root, work):
         assert any((m.partition, m.offset) == (r.partition, r.offset) for m in by_key[(r.order_id, r.payment_sequential)])
 
 
+def test_state_is_kept_on_disk_and_the_session_unchanged(spark, root, work):
+    jobs.stream_dedupe_payments(spark, root, work)
+    with open(os.path.join(work, "checkpoint", "offsets", "0")) as log:
+        assert "RocksDBStateStoreProvider" in log.read()
+    assert spark.conf.get(jobs.STATE_STORE, None) is None
+
+
 def test_hourly_buyers_within_five_percent(spark, root, work):
     exact = defaultdict(set)
     for r in _decoded(spark, root, "orders"):
