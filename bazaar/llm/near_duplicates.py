@@ -199,7 +199,7 @@ def find_components(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
     centres = lists.groupBy("value").agg(F.min(F.struct(-F.col("shared"), "node")).alias("centre"))
     pairs = lists.join(centres, "value").select(F.col("node").alias("a"), F.col("centre.node").alias("b")).where("a <> b").distinct()
     texts = checkpointed(_texts_of(nodes.join(lists.select("node").distinct(), "node"), docs))
-    compared = checkpointed(_compared(pairs, texts, how))
+    compared = checkpointed(_compared(pairs, texts, how)).withColumn("n_edits", F.size("edits"))
     links = compared.where(is_link(how.percent)).select("a", "b")
     joined = checkpointed(connected_components(links))
     more = checkpointed(further_links(compared, joined, how.percent))
