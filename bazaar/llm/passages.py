@@ -1,26 +1,28 @@
-"""Passages that repeat across documents, found through compact windows.
-
-Every text is a sequence of word shingles. Under a hash function, all its
-passages whose smallest hash is the same shingle form one compact window: that
-shingle and how far one may go left and right of it. The windows are the nodes of the
-Cartesian tree over the hashes, and only those wide enough for a passage of
-`Passage.words` are kept, about two per such length.
-
-1. A first pass only takes the values of the windows under the first FILTERS functions,
-   two numbers each, to learn which values several texts have.
-2. Texts with such values build their windows under all HASHES functions. Where the
-   windows of two functions intersect in a whole passage, the pair of their values is a
-   key, and so are the values of all functions together. A shared phrase gives one equal
-   value now and then, but hardly two for one passage, so texts that hold the phrases of
-   a passage without being similar to it do not stand in the way of those that are.
-3. Texts with a key in common are not paired with each other: each is joined with the
-   shortest one. So a passage in many documents costs one comparison for each of them.
-4. The pairs' whole texts are compared. A word is repeated if it lies in a
-   stretch of `Passage.words` words with nearly all of its shingles in the other
+"""Passages that repeat across documents, exactly or with small changes.
+
+Every text is a sequence of word shingles. Two passages of `Passage.words` words are
+similar if at least `Passage.common` shingles of each also stand in the other.
+
+1. In any order of shingles, the first one that two similar passages have in common is
+   among the first few of both, since only few before it are not in common. So a first
+   pass takes just the shingles that are among the first few of some passage, by their
+   hashes, about one in five, to learn which of them several texts have.
+2. Around those, all shingles are looked up. What is left of a text are its dense places:
+   passages nearly all of whose shingles other texts have too, be it one text or many.
+3. Runs of shared shingles are cut into compact windows: a shingle, and how far one may go
+   left and right of it without meeting a smaller hash. Texts with a window's shingle in
+   common are not paired with each other: each is compared with the one whose window has
+   the most frequent shingles in all, the usual form of the passage. So a passage in many
+   documents costs one comparison for each of them.
+4. Words in dense places that no comparison has covered may still repeat in another text.
+   That text has a shingle just before the word and one just after it, and of the shared
+   shingles of a passage around it lacks only a few. So the rarest of these are looked
+   up, and the texts that have them are compared too.
+5. A comparison needs only the shared shingles of both texts. A word is repeated if it lies
+   in a stretch of `Passage.words` words with nearly all of its shingles in the other
    text, and the other text has such a stretch too.
 
-Passages that are equal word for word agree in every value and are always found; of
-those that share 80% of their shingles, about 97 in 100 are. Texts are told apart by a
+No step leaves a similar passage out. Texts are told apart by a
 64-bit key; exact copies share it and repeat as a whole.
 
 Edge cases: null, empty and short texts have no passage; repeated rows are
@@ -37,13 +39,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bazaar.llm.words import ALPHANUMERIC, MULTIPLIER, Words, groups, scramble, split_words, window_hashes
+from bazaar.llm.words import ALPHANUMERIC, groups, split_words, window_hashes
 from bazaar.session import checkpointed, job_dir
 
-HASHES = 6
-FILTERS = 3  # functions whose values are compared over all texts
+WINDOWS = 1 << 13  # passages whose shingles are put in order at once, few enough for a core's cache
 VALUES = "text_key long, size int, value long"
-KEYS = "owner struct<size: int, text_key: long>, key long"
+PLACES = "text_key long, size int, at int, value long"
+DENSE = "text_key long, size int, at array<int>, value array<long>, n array<int>, windows array<struct<value: long, weight: long>>"
+OPEN = "a long, value long"
 SPANS = "text_key long, start int, end int"
 
 
@@ -64,6 +67,16 @@ class Passage:
         """Shingles that two passages of the least length share at the threshold."""
         return -(-2 * self.percent * self.shingles // (100 + self.percent))
 
+    @property
+    def own(self) -> int:
+        """Shingles of such a passage that the other may lack."""
+        return self.shingles - self.common
+
+    @property
+    def run(self) -> int:
+        """Shingles in a row that the other has in any case."""
+        return -(-self.common // (self.own + 1))
+
 
 def _slide(values: np.ndarray, length: int, pick: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """``pick`` (minimum or maximum) over every run of ``length`` values along the last axis."""
@@ -76,21 +89,21 @@ def _slide(values: np.ndarray, length: int, pick: Callable[[np.ndarray, np.ndarr
 
 
 def _least_somewhere(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Whether each hash is the least of some run of ``length``, for one row of hashes or for several."""
+    """Whether each hash is the least of some run of ``length``."""
     least = _slide(hashes, length, np.minimum)
-    wide = np.zeros((*least.shape[:-1], hashes.shape[-1] + length - 1), hashes.dtype)
-    wide[..., length - 1 : hashes.shape[-1]] = least
+    wide = np.zeros(len(hashes) + length - 1, hashes.dtype)
+    wide[length - 1 : len(hashes)] = least
     return _slide(wide, length, np.maximum) == hashes
 
 
-def compact_windows(hashes: np.ndarray, length: int, least: np.ndarray | None = None) -> list[tuple[int, int, int]]:
+def compact_windows(hashes: np.ndarray, length: int) -> list[tuple[int, int, int]]:
     """(at, low, high) of each place that is the least of some run of ``length`` hashes, with the widest such run.
 
-    Of equal hashes in one run the first stands for all. ``least`` saves finding these places again.
+    Of equal hashes in one run the first stands for all.
     """
     if len(hashes) < length:
         return []
-    places = np.flatnonzero(_least_somewhere(hashes, length) if least is None else least)
+    places = np.flatnonzero(_least_somewhere(hashes, length))
     values, places = hashes[places].tolist(), places.tolist()
     found, rising = [], []  # rising: [value, first place, low, last place] of the runs still open
     for at, value in zip(places, values):
@@ -105,116 +118,220 @@ def compact_windows(hashes: np.ndarray, length: int, least: np.ndarray | None =
     return found
 
 
-def _seeds() -> np.ndarray:
-    return scramble(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(MULTIPLIER))
+def _inside(windows: np.ndarray, length: int) -> np.ndarray:
+    """Whether each place lies in one of the ``windows`` of ``length`` that are marked, by their first place."""
+    total = np.cumsum(windows)
+    total = np.concatenate([np.zeros(length, np.int64), total, np.full(length - 1, total[-1])])
+    return total[length:] > total[:-length]
+
+
+def first_shingles(order: np.ndarray, windows: np.ndarray, how: Passage, lacking: np.ndarray | None = None) -> np.ndarray:
+    """Whether each shingle is among the first of some passage in ``order``, enough for a similar one to have one of them.
+
+    Only passages count that ``windows`` marks by their first shingle. ``lacking`` tells how
+    many shingles of each, the last in order, are known to be in no similar passage.
+    """
+    bound = np.zeros(len(order) + how.shingles - 1, order.dtype)
+    passages = np.lib.stride_tricks.sliding_window_view(order, how.shingles)
+    for i in range(0, len(passages), WINDOWS):
+        first = np.partition(passages[i : i + WINDOWS], how.own, axis=1)[:, : how.own + 1]
+        if lacking is None:
+            last = first[:, how.own]
+        else:
+            last = np.sort(first, axis=1)[np.arange(len(first)), np.maximum(how.own - lacking[i : i + WINDOWS], 0)]
+        bound[how.shingles - 1 + i :][: len(first)] = last * windows[i : i + WINDOWS]
+    return order <= _slide(bound, how.shingles, np.maximum)
+
+
+def _shingles(texts: list[bytes | None], how: Passage) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of all texts in a row, the text of each, which passages lie within one text, and where texts begin."""
+    words = split_words(texts, ALPHANUMERIC, fold=True)
+    owner = words.owner()
+    whole = owner[how.words - 1 :] == owner[: max(0, len(owner) - how.words + 1)]
+    shingles = window_hashes(words.hashes, how.width)
+    return shingles, owner[: len(shingles)], whole, words.first
 
 
 def _values(how: Passage):
-    """For mapInArrow: the values of each text's compact windows under the first functions."""
-    seeds = _seeds()[:FILTERS]
+    """For mapInArrow: the shingles of each text that are among the first of a passage."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in groups(batch):
-                words = split_words(texts, ALPHANUMERIC, fold=True)
-                if len(words.hashes) < how.words:
+                shingles, owner, whole, first = _shingles(texts, how)
+                if not whole.any():
                     continue
-                owner = words.owner()
-                shingles = window_hashes(words.hashes, how.width)
-                whole = owner[how.words - 1 :] == owner[: len(owner) - how.words + 1]  # passages within one text
-                text_keys, sizes, owner = part.column("text_key").to_numpy(), words.counts().astype(np.int32), owner[: len(whole)]
-                for seed in seeds:
-                    least = _slide(scramble(shingles ^ seed), how.shingles, np.minimum)
-                    new = whole.copy()
-                    new[1:] &= (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
-                    columns = text_keys[owner[new]], sizes[owner[new]], least[new].view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["text_key", "size", "value"])
+                held = first_shingles((shingles >> np.uint64(32)).astype(np.uint32), whole, how)
+                columns = part.column("text_key").to_numpy()[owner[held]], np.diff(first).astype(np.int32)[owner[held]], shingles[held].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["text_key", "size", "value"])
+
+    return run
+
+
+def _places(how: Passage):
+    """For mapInArrow: every shingle, with its place, of the passages that have one of the shared ``values`` among their first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in groups(batch):
+                shingles, owner, whole, first = _shingles(texts, how)
+                shared = np.isin(shingles.view(np.int64), part.column("values").flatten().to_numpy())
+                order = (shingles >> np.uint64(32)).astype(np.int64)
+                least = _slide(np.where(shared, order, 1 << 32), how.shingles, np.minimum)
+                near = np.flatnonzero(whole & (least < 1 << 32))
+                passages = np.lib.stride_tricks.sliding_window_view(order, how.shingles)
+                whole[:] = False
+                for i in range(0, len(near), WINDOWS):
+                    some = near[i : i + WINDOWS]
+                    whole[some] = np.count_nonzero(passages[some] < least[some, None], axis=1) <= how.own
+                held = np.flatnonzero(_inside(whole, how.shingles))
+                text = owner[held]
+                columns = (part.column("text_key").to_numpy()[text], np.diff(first).astype(np.int32)[text],
+                           (held - first[text]).astype(np.int32), shingles[held].view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["text_key", "size", "at", "value"])
+
+    return run
+
+
+def dense_places(at: np.ndarray, how: Passage) -> np.ndarray:
+    """Which of the places ``at``, in order, lie in a passage with at least ``how.common`` of them."""
+    first, last = at[: max(0, len(at) - how.common + 1)], at[how.common - 1 :]
+    near = last - first < how.shingles
+    low = np.searchsorted(at, last[near] - how.shingles + 1)
+    high = np.searchsorted(at, first[near] + how.shingles)
+    turns = np.bincount(low, minlength=len(at) + 1) - np.bincount(high, minlength=len(at) + 1)
+    return np.cumsum(turns)[:-1] > 0
+
+
+def _lists(text: np.ndarray, n: int, rows: pa.Array) -> pa.ListArray:
+    """``rows``, in the order of their ``text``, as a list for each of ``n`` texts."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n + 1)).astype(np.int32)), rows)
+
+
+def _dense(how: Passage):
+    """For mapInArrow: the ``places`` of each text that has dense ones, and the compact windows over those."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, n = batch.column("places"), batch.num_rows
+            text = np.repeat(np.arange(n), places.value_lengths().to_numpy())
+            begin = np.append(0, np.cumsum(batch.column("size").to_numpy().astype(np.int64) + how.words))  # texts in a row
+            at = places.flatten().field("at").to_numpy() + begin[text]
+            held = dense_places(at, how)
+            dense = np.bincount(text[held], minlength=n) > 0
+            found = places.flatten().filter(pa.array(dense[text]))
+            columns = {name: _lists(text[dense[text]], n, found.field(name)) for name in ("at", "value", "n")}
+            at, text = at[held], text[held]
+            value, times = (places.flatten().field(name).to_numpy()[held] for name in ("value", "n"))
+            # Runs of shared shingles stand one behind the other, with a 0 in between that no window passes.
+            row = np.arange(len(at)) + np.cumsum(np.diff(at, prepend=-1) > 1)
+            hashes, of_row = np.zeros(len(at) and row[-1] + 1, np.uint64), np.zeros(len(at) and row[-1] + 1, np.int64)
+            hashes[row], of_row[row] = value.view(np.uint64), text
+            total = np.zeros(len(hashes) + 1, np.int64)
+            total[row + 1] = times
+            total = np.cumsum(total)
+            where, low, high = np.array(sorted(compact_windows(hashes, how.run)), np.int64).reshape(-1, 3).T
+            real = hashes[where] > 0
+            where, weight = where[real], (total[high + 1] - total[low])[real]
+            windows = pa.StructArray.from_arrays([pa.array(hashes[where].view(np.int64)), pa.array(weight)], ["value", "weight"])
+            columns = {"text_key": batch.column("text_key"), "size": batch.column("size")} | columns
+            rows = pa.RecordBatch.from_pydict(columns | {"windows": _lists(of_row[where], n, windows)})
+            yield rows.filter(pa.array(dense))
 
     return run
 
 
-def passage_keys(words: Words, shared: np.ndarray, how: Passage) -> tuple[np.ndarray, np.ndarray]:
-    """(text, key) of the places where compact windows of several functions intersect in a passage.
+def open_places(at: np.ndarray, n: np.ndarray, size: int, begin: int, end: int, how: Passage) -> np.ndarray:
+    """Those of a text's places ``at`` of which any text has one that repeats a word from ``begin`` up to ``end``.
+
+    Of two choices, the one whose shingles stand in fewer places, by ``n``:
 
-    Only passages count that have one of the ``shared`` values under the first functions.
-    All texts form one row of hashes: shingles that would reach into the next text are 0,
-    which is less than any other, so no window of a text passes them.
+    1. Such a text has a shingle that begins at the word or before and one that ends at it or
+       after, no further away than two passages side by side may lack shingles. Those on one
+       side will do.
+    2. It has nearly all shared shingles of a passage around the word, so the rarest will do.
     """
-    owner, windows = words.owner(), []
-    functions = scramble(window_hashes(words.hashes, how.width) ^ _seeds()[:, None])
-    functions[:, owner[how.width - 1 :] != owner[: functions.shape[1]]] = 0
-    for hashes, least in zip(functions, _least_somewhere(functions, how.shingles)):
-        at, low, _ = np.array(compact_windows(hashes, how.shingles, least), np.int64).reshape(-1, 3).T
-        first = np.maximum(low, at - how.shingles + 1)[hashes[at] > 0]  # start of the window's first passage
-        order = np.argsort(first)
-        windows.append((first[order], hashes[at[hashes[at] > 0][order]]))
-    starts = np.unique(np.concatenate([first for first, _ in windows]))
-    values = np.array([v[np.searchsorted(first, starts, side="right") - 1] for first, v in windows])
-    held = np.isin(values[:FILTERS].view(np.int64), shared).any(axis=0)
-    values, text = values[:, held], owner[starts[held]]
-    together = np.zeros(values.shape[1], np.uint64)
-    for value in values:
-        together = scramble(together * np.uint64(MULTIPLIER) + value)
-    keys = np.vstack([scramble(values * np.uint64(MULTIPLIER) + np.roll(values, 1, axis=0)), together])
-    new = np.ones(keys.shape, bool)
-    new[:, 1:] = (keys[:, 1:] != keys[:, :-1]) | (text[1:] != text[:-1])
-    return np.broadcast_to(text, keys.shape)[new], keys[new].view(np.int64)
-
-
-def _keys(how: Passage):
-    """For mapInArrow: the passage keys of each text, given its shared ``values``."""
+    is_open = np.zeros(size, bool)
+    is_open[max(begin, at[0]) : min(end, at[-1] + how.width)] = True
+    word = np.flatnonzero(is_open)
+    reach = 2 * how.own + how.width
+    total = np.append(0, np.cumsum(np.bincount(at, n, size)))
+    before = np.maximum(word - how.width + 1 - reach, 0), word + 1
+    after = np.maximum(word - how.width + 1, 0), np.minimum(word + 1 + reach, size)
+    left, right = (total[high] - total[low] for low, high in (before, after))
+    is_open[word[(left == 0) | (right == 0)]] = False
+    low, high = (np.where(left < right, one, other)[is_open[word]] for one, other in zip(before, after))
+    beside = np.cumsum(np.bincount(low, minlength=size + 1) - np.bincount(high, minlength=size + 1))[at] > 0
+
+    order = np.full(size - how.width + 1, len(at) + 1, np.int64)
+    order[at[np.argsort(n, kind="stable")]] = np.arange(1, len(at) + 1)
+    shared, opened = (np.append(0, np.cumsum(marks)) for marks in (order <= len(at), is_open))
+    lacking = how.shingles - (shared[how.shingles :] - shared[: -how.shingles])
+    windows = (lacking <= how.own) & (opened[how.words :] > opened[: -how.words])
+    if not windows.any():
+        return np.zeros(0, np.int64)
+    rarest = first_shingles(order, windows, how, lacking)[at]
+    return np.flatnonzero(min(beside, rarest, key=lambda held: n[held].sum()))
+
+
+def _open(how: Passage):
+    """For mapInArrow: the shingles to look up for words in dense places outside the ``spans`` found so far."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in groups(batch):
-                words = split_words(texts, ALPHANUMERIC, fold=True)
-                text, keys = passage_keys(words, np.unique(part.column("values").flatten().to_numpy()), how)
-                owner = [c[text] for c in (words.counts().astype(np.int32), part.column("text_key").to_numpy())]
-                owner = pa.StructArray.from_arrays([pa.array(c) for c in owner], ["size", "text_key"])
-                yield pa.RecordBatch.from_arrays([owner, pa.array(keys)], ["owner", "key"])
+            found = [(np.zeros(0, np.int64),) * 2]
+            for text_key, size, at, value, n, spans in zip(*(batch.column(c) for c in ("text_key", "size", "at", "value", "n", "spans"))):
+                at, value, n = (column.values.to_numpy() for column in (at, value, n))
+                size, spans = size.as_py(), sorted((span["start"], span["end"]) for span in spans.as_py() or [])
+                for begin, end in zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), size]):
+                    if begin < end:
+                        values = np.unique(value[open_places(at, n, size, begin, end, how)])
+                        found.append((np.full(len(values), text_key.as_py()), values))
+            a, value = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(value)], ["a", "value"])
 
     return run
 
 
-def repeated_spans(one: np.ndarray, other: np.ndarray, how: Passage) -> list[tuple[int, int]]:
-    """Word spans of a text, given its shingles, whose passages have nearly all shingles in ``other``."""
-    if len(one) < how.shingles:
+def repeated_spans(at: np.ndarray, size: int, how: Passage) -> list[tuple[int, int]]:
+    """Word spans of a text of ``size`` words whose passages have nearly all shingles among ``at``, those of the other text."""
+    first, last = at[: max(0, len(at) - how.common + 1)], at[how.common - 1 :]
+    near = last - first < how.shingles
+    if not near.any():
         return []
-    inside = np.isin(one, other)
-    total = np.concatenate([[0], np.cumsum(inside)])
-    good = np.flatnonzero(total[how.shingles :] - total[: -how.shingles] >= how.common)
-    if not len(good):
-        return []
-    breaks = np.flatnonzero(np.diff(good) > how.shingles)
+    low, high = np.maximum(last[near] - how.shingles + 1, 0), np.minimum(first[near], size - how.words)  # where such passages begin
+    breaks = np.flatnonzero(low[1:] - high[:-1] > how.shingles)
     spans = []
-    for first, last in zip(good[np.append(0, breaks + 1)], good[np.append(breaks, len(good) - 1)]):
-        held = np.flatnonzero(inside[first : last + how.shingles])
-        start, end = int(first + held[0]), int(first + held[-1] + how.width)
+    for i, j in zip(np.append(0, breaks + 1), np.append(breaks, len(low) - 1)):
+        held = at[np.searchsorted(at, low[i]) : np.searchsorted(at, high[j] + how.shingles)]
+        start, end = int(held[0]), int(held[-1] + how.width)
         if end - start >= how.words:
             spans.append((start, end))
     return spans
 
 
+def _common(value: np.ndarray, other: np.ndarray) -> np.ndarray:
+    other = np.sort(other)
+    return other[np.minimum(np.searchsorted(other, value), len(other) - 1)] == value
+
+
 def _compare(how: Passage):
     """For mapInArrow: the repeated spans of both texts of each pair."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in groups(batch, "text_a"):
-                sides = []
-                for side in (texts, part.column("text_b").cast(pa.large_binary()).to_pylist()):
-                    words = split_words(side, ALPHANUMERIC, fold=True)
-                    sides.append((window_hashes(words.hashes, how.width), words.first, words.first[1:] - how.width + 1))
-                rows = []
-                for i, keys in enumerate(zip(part.column("a").to_pylist(), part.column("b").to_pylist())):
-                    a, b = (shingles[first[i] : max(first[i], end[i])] for shingles, first, end in sides)
-                    found = repeated_spans(a, b, how)
-                    others = found and repeated_spans(b, a, how)
-                    if others:
-                        rows += [(key, *span) for key, spans in zip(keys, (found, others)) for span in spans]
-                columns = list(zip(*rows)) or [[], [], []]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], ["text_key", "start", "end"])
+            rows = []
+            names = [f"{name}_{side}" for side in "ab" for name in ("at", "value")]
+            keys = zip(*(batch.column(c).to_pylist() for c in ("a", "b", "size_a", "size_b")))
+            for (a, b, size_a, size_b), *lists in zip(keys, *(batch.column(c) for c in names)):
+                at_a, value_a, at_b, value_b = (column.values.to_numpy() for column in lists)
+                found = repeated_spans(at_a[_common(value_a, value_b)], size_a, how)
+                others = found and repeated_spans(at_b[_common(value_b, value_a)], size_b, how)
+                if others:
+                    rows += [(key, *span) for key, spans in ((a, found), (b, others)) for span in spans]
+            columns = list(zip(*rows)) or [[], [], []]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], ["text_key", "start", "end"])
 
     return run
 
@@ -226,15 +343,35 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _pairs(texts: DataFrame, values: DataFrame, how: Passage) -> DataFrame:
-    """(a, b): texts that may share a passage, each with the shortest text that has one of its keys."""
-    met = values.groupBy("value").agg(F.min("text_key").alias("one"), F.max("text_key").alias("other")).where("one <> other")
-    shared = values.join(met.select("value"), "value").groupBy("text_key").agg(F.collect_set("value").alias("values"))
+def _shared(rows: DataFrame) -> DataFrame:
+    """``rows`` (text_key, value, ...) whose value several texts have, with the number ``n`` of rows that have it."""
+    dealt = rows.repartition("value")  # once, for both the counts and the rows
+    met = dealt.groupBy("value").agg(F.min("text_key").alias("one"), F.max("text_key").alias("other"), F.count("*").cast("int").alias("n"))
+    return dealt.join(met.where("one <> other").select("value", "n"), "value")
+
+
+def _dense_texts(texts: DataFrame, values: DataFrame, how: Passage) -> DataFrame:
+    """The columns of DENSE: the shared shingles, and windows over them, of every text that has dense places."""
+    shared = _shared(values.select("text_key", "value")).groupBy("text_key").agg(F.collect_set("value").alias("values"))
     held = texts.join(shared, "text_key").dropDuplicates(["text_key"])
-    keys = _stored(held.select("text_key", "text", "values").mapInArrow(_keys(how), KEYS))
-    shortest = keys.groupBy("key").agg(F.min("owner").alias("shortest"), F.max("owner").alias("other")).where("shortest <> other")
-    pairs = keys.join(shortest.drop("other"), "key").select(F.col("owner.text_key").alias("a"), F.col("shortest.text_key").alias("b"))
-    return pairs.where("a <> b").distinct()
+    places = _shared(_stored(held.select("text_key", "text", "values").mapInArrow(_places(how), PLACES)))
+    places = places.groupBy("text_key").agg(F.max("size").alias("size"), F.sort_array(F.collect_list(F.struct("at", "value", "n"))).alias("places"))
+    return _stored(places.mapInArrow(_dense(how), DENSE))
+
+
+def _spans(dense: DataFrame, pairs: DataFrame, how: Passage) -> DataFrame:
+    """(text_key, start, end) of what the texts a and b of each pair repeat of each other."""
+    one, other = (dense.select(F.col("text_key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("size", "at", "value")]) for side in "ab")
+    return pairs.join(other, "b").join(one, "a").mapInArrow(_compare(how), SPANS)
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """The spans of each text, at most one for each of its words, joined where they overlap."""
+    spans = spans.groupBy("text_key", "start").agg(F.max("end").alias("end"))
+    in_order = Window.partitionBy("text_key").orderBy("start")
+    spans = spans.withColumn("reached", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    spans = spans.withColumn("passage", F.count_if(F.expr("reached is null or start > reached")).over(in_order))
+    return spans.groupBy("text_key", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("passage")
 
 
 def find_repeated_passages(docs: DataFrame, how: Passage = Passage()) -> DataFrame:
@@ -242,25 +379,23 @@ def find_repeated_passages(docs: DataFrame, how: Passage = Passage()) -> DataFra
     keyed = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     texts = keyed.select("text_key", "text")
     values = _stored(texts.mapInArrow(_values(how), VALUES))
-    pairs = checkpointed(_pairs(texts, values, how))
-
-    def texts_of(side: str) -> DataFrame:
-        held = keyed.select(F.col("text_key").alias(side), F.col("text").alias(f"text_{side}"))
-        return held.join(pairs.select(side).distinct(), side).dropDuplicates([side])
+    dense = _dense_texts(texts, values, how)
+    windows = dense.select(F.col("text_key").alias("a"), "size", F.inline("windows"))
+    centres = windows.groupBy("value").agg(F.max(F.struct("weight", -F.col("size"), "a")).alias("centre"))
+    pairs = windows.join(centres, "value").select("a", F.col("centre.a").alias("b")).where("a <> b")
+    pairs = checkpointed(pairs.distinct())
+    spans = checkpointed(_merged(_spans(dense, pairs, how)))
+
+    covered = spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    wanted = dense.drop("windows").join(covered, "text_key", "left").mapInArrow(_open(how), OPEN)
+    members = dense.select(F.col("text_key").alias("b"), F.explode(F.array_distinct("value")).alias("value"))
+    more = wanted.join(members, "value").where("a <> b")
+    more = checkpointed(more.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
-    # The shorter texts travel with the pairs to the longer ones.
-    both = pairs.join(texts_of("b"), "b").join(texts_of("a"), "a")
-    spans = both.select("a", "b", "text_a", "text_b").mapInArrow(_compare(how), SPANS)
     copied = keyed.groupBy("text_key").agg(F.count("*").alias("n")).where("n > 1")
     whole = values.groupBy("text_key").agg(F.max("size").alias("end")).join(copied, "text_key")
-    spans = spans.unionByName(whole.select("text_key", F.lit(0).alias("start"), "end"))
-    # Spans of one text, at most one for each of its words, joined where they overlap.
-    spans = spans.groupBy("text_key", "start").agg(F.max("end").alias("end"))
-    in_order = Window.partitionBy("text_key").orderBy("start")
-    spans = spans.withColumn("reached", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    spans = spans.withColumn("passage", F.count_if(F.expr("reached is null or start > reached")).over(in_order))
-    merged = spans.groupBy("text_key", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return keyed.select("doc_id", "text_key").join(merged, "text_key").select("doc_id", "start", "end")
+    spans = spans.unionByName(_spans(dense, more, how)).unionByName(whole.select("text_key", F.lit(0).alias("start"), "end"))
+    return keyed.select("doc_id", "text_key").join(_merged(spans), "text_key").select("doc_id", "start", "end")
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -82,3 +82,54 @@ def test_similar_passages_are_found_though_shorter_texts_hold_their_phrases(spar
         found = find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
         assert {r.doc_id for r in found if r.doc_id < 0} == set()
         assert len({r.doc_id // 2 for r in found}) >= 0.9 * pairs, share
+
+
+def common_passages(texts: dict[int, str]) -> set[tuple[int, int]]:
+    """(doc_id, word) of the words in passages similar to one of another text, from its first shingle to its last, by comparing all pairs."""
+    shingles = {i: [tuple(text.split()[k : k + 5]) for k in range(len(text.split()) - 4)] for i, text in texts.items()}
+    found = set()
+    for i, one in shingles.items():
+        for j, other in shingles.items():
+            if i == j or len(set(one) & set(other)) < 41:
+                continue
+            for a in range(len(one) - 45):
+                passage = set(one[a : a + 46])
+                if any(len(passage & set(other[b : b + 46])) >= 41 for b in range(len(other) - 45)):
+                    held = [k for k in range(a, a + 46) if one[k] in other]
+                    if held[-1] - held[0] == 45:
+                        found |= {(i, k) for k in range(a, a + 50)}
+    return found
+
+
+def test_every_similar_passage_is_found_though_texts_meet_in_other_passages(spark):
+    rng = random.Random(5)
+
+    def fresh(n):
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    texts: dict[int, str] = {}
+    for family in range(12):  # versions of a passage that differ in a few words, so not all are similar to each other
+        passage = fresh(56)
+        versions = [passage]
+        for _ in range(7):
+            version = list(rng.choice(versions))
+            version[rng.randrange(5, 51)] = f"changed{rng.randrange(3)}"
+            versions.append(version)
+        for version in versions:
+            texts[len(texts)] = " ".join(fresh(rng.randrange(30)) + version + fresh(rng.randrange(30)))
+        texts[len(texts)] = " ".join(passage[:30] + fresh(9))  # shorter than a passage
+        texts[len(texts)] = " ".join(passage[:28] + fresh(3) + passage[28:])
+    found = find_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    words = {(r.doc_id, k) for r in found for k in range(r.start, r.end)}
+    want = common_passages(texts)
+    assert len(want) > 3000 and not want - words
+
+
+def test_similar_passages_at_the_threshold_are_all_found(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(400):  # 50 words, one of them changed: 41 of 46 shingles are left
+        passage = [f"w{rng.randrange(10**9)}" for _ in range(50)]
+        rows += [(2 * i, " ".join(passage)), (2 * i + 1, " ".join([*passage[:25], "changed", *passage[26:]]))]
+    found = find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(i, 0, 50) for i in range(800)]
