@@ -3,12 +3,11 @@
 Every text is a sequence of word shingles. Two passages of `Passage.words` words are
 similar if at least `Passage.common` shingles of each also stand in the other.
 
-1. In any order of shingles, the first one that two similar passages have in common is
-   among the first few of both, since only few before it are not in common. So a first
-   pass takes just the shingles that are among the first few of some passage, by their
-   hashes, about one in five, to learn which of them several texts have.
-2. Around those, all shingles are looked up. What is left of a text are its dense places:
-   passages nearly all of whose shingles other texts have too, be it one text or many.
+1. A third of all shingles, chosen by their hashes and so the same ones in every text, are
+   looked up to learn which of them several texts have. A passage that lacks more of them
+   than a similar one may lack is out.
+2. In the passages left, all shingles are looked up. What is left of a text are its dense
+   places: passages nearly all of whose shingles other texts have too, be it one text or many.
 3. Runs of shared shingles are cut into compact windows: a shingle, and how far one may go
    left and right of it without meeting a smaller hash. Texts with a window's shingle in
    common are not paired with each other: each is compared with the one whose window has
@@ -17,7 +16,8 @@ similar if at least `Passage.common` shingles of each also stand in the other.
 4. Words in dense places that no comparison has covered may still repeat in another text.
    That text has a shingle just before the word and one just after it, and of the shared
    shingles of a passage around it lacks only a few. So the rarest of these are looked
-   up, and the texts that have them are compared too.
+   up. First, one of the texts that have such a shingle stands for all, which is enough in
+   a group of near copies. For words still not covered, every text that has one is compared.
 5. A comparison needs only the shared shingles of both texts. A word is repeated if it lies
    in a stretch of `Passage.words` words with nearly all of its shingles in the other
    text, and the other text has such a stretch too.
@@ -40,10 +40,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.words import ALPHANUMERIC, groups, split_words, window_hashes
-from bazaar.session import checkpointed, job_dir
+from bazaar.session import brief_shuffles, checkpointed, job_dir
 
 WINDOWS = 1 << 13  # passages whose shingles are put in order at once, few enough for a core's cache
-VALUES = "text_key long, size int, value long"
+SAMPLE = (1 << 64) // 3  # shingles with smaller hashes are looked up first
+VALUES = "text_key long, value long"
 PLACES = "text_key long, size int, at int, value long"
 DENSE = "text_key long, size int, at array<int>, value array<long>, n array<int>, windows array<struct<value: long, weight: long>>"
 OPEN = "a long, value long"
@@ -153,37 +154,35 @@ def _shingles(texts: list[bytes | None], how: Passage) -> tuple[np.ndarray, np.n
 
 
 def _values(how: Passage):
-    """For mapInArrow: the shingles of each text that are among the first of a passage."""
+    """For mapInArrow: the sampled shingles of each text that has a passage."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in groups(batch):
-                shingles, owner, whole, first = _shingles(texts, how)
+                shingles, owner, whole, _ = _shingles(texts, how)
                 if not whole.any():
                     continue
-                held = first_shingles((shingles >> np.uint64(32)).astype(np.uint32), whole, how)
-                columns = part.column("text_key").to_numpy()[owner[held]], np.diff(first).astype(np.int32)[owner[held]], shingles[held].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["text_key", "size", "value"])
+                held = _inside(whole, how.shingles) & (shingles < SAMPLE)
+                columns = part.column("text_key").to_numpy()[owner[held]], shingles[held].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["text_key", "value"])
 
     return run
 
 
 def _places(how: Passage):
-    """For mapInArrow: every shingle, with its place, of the passages that have one of the shared ``values`` among their first."""
+    """For mapInArrow: every shingle, with its place, of the passages that may have a similar one, by the shared ``values`` of the sample."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in groups(batch):
                 shingles, owner, whole, first = _shingles(texts, how)
-                shared = np.isin(shingles.view(np.int64), part.column("values").flatten().to_numpy())
-                order = (shingles >> np.uint64(32)).astype(np.int64)
-                least = _slide(np.where(shared, order, 1 << 32), how.shingles, np.minimum)
-                near = np.flatnonzero(whole & (least < 1 << 32))
-                passages = np.lib.stride_tricks.sliding_window_view(order, how.shingles)
-                whole[:] = False
-                for i in range(0, len(near), WINDOWS):
-                    some = near[i : i + WINDOWS]
-                    whole[some] = np.count_nonzero(passages[some] < least[some, None], axis=1) <= how.own
+                if not whole.any():
+                    continue
+                sampled = np.flatnonzero(shingles < SAMPLE)
+                lacking = np.zeros(len(shingles) + 1, np.int64)
+                lacking[sampled + 1] = ~np.isin(shingles[sampled].view(np.int64), part.column("values").flatten().to_numpy())
+                lacking = np.cumsum(lacking)
+                whole &= lacking[how.shingles :] - lacking[: -how.shingles] <= how.own
                 held = np.flatnonzero(_inside(whole, how.shingles))
                 text = owner[held]
                 columns = (part.column("text_key").to_numpy()[text], np.diff(first).astype(np.int32)[text],
@@ -345,16 +344,17 @@ def _stored(rows: DataFrame) -> DataFrame:
 
 def _shared(rows: DataFrame) -> DataFrame:
     """``rows`` (text_key, value, ...) whose value several texts have, with the number ``n`` of rows that have it."""
-    dealt = rows.repartition("value")  # once, for both the counts and the rows
-    met = dealt.groupBy("value").agg(F.min("text_key").alias("one"), F.max("text_key").alias("other"), F.count("*").cast("int").alias("n"))
-    return dealt.join(met.where("one <> other").select("value", "n"), "value")
+    same = Window.partitionBy("value")  # not a join with the counts, which would shuffle the rows twice
+    counts = {"n": F.count("*").over(same).cast("int"), "one": F.min("text_key").over(same), "other": F.max("text_key").over(same)}
+    return rows.withColumns(counts).where("one <> other").drop("one", "other")
 
 
-def _dense_texts(texts: DataFrame, values: DataFrame, how: Passage) -> DataFrame:
+def _dense_texts(texts: DataFrame, how: Passage) -> DataFrame:
     """The columns of DENSE: the shared shingles, and windows over them, of every text that has dense places."""
-    shared = _shared(values.select("text_key", "value")).groupBy("text_key").agg(F.collect_set("value").alias("values"))
-    held = texts.join(shared, "text_key").dropDuplicates(["text_key"])
-    places = _shared(_stored(held.select("text_key", "text", "values").mapInArrow(_places(how), PLACES)))
+    shared = _shared(texts.mapInArrow(_values(how), VALUES)).groupBy("text_key").agg(F.collect_set("value").alias("values"))
+    shared = _stored(shared)  # so that the sample is off the disk before texts are shuffled
+    held = texts.join(shared, "text_key", "left").dropDuplicates(["text_key"])
+    places = _shared(held.select("text_key", "text", "values").mapInArrow(_places(how), PLACES))
     places = places.groupBy("text_key").agg(F.max("size").alias("size"), F.sort_array(F.collect_list(F.struct("at", "value", "n"))).alias("places"))
     return _stored(places.mapInArrow(_dense(how), DENSE))
 
@@ -374,28 +374,53 @@ def _merged(spans: DataFrame) -> DataFrame:
     return spans.groupBy("text_key", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("passage")
 
 
-def find_repeated_passages(docs: DataFrame, how: Passage = Passage()) -> DataFrame:
-    """(doc_id, start, end) in words, end exclusive: every passage of ``docs`` that another document has too."""
-    keyed = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    texts = keyed.select("text_key", "text")
-    values = _stored(texts.mapInArrow(_values(how), VALUES))
-    dense = _dense_texts(texts, values, how)
+def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For mapInArrow: each text as one span."""
+    for batch in batches:
+        for part, texts in groups(batch):
+            size = split_words(texts, ALPHANUMERIC, fold=True).counts().astype(np.int32)
+            yield pa.RecordBatch.from_arrays([part.column("text_key"), pa.array(size * 0), pa.array(size)], ["text_key", "start", "end"])
+
+
+def _copies(texts: DataFrame, how: Passage) -> DataFrame:
+    """(text_key, start, end) of every text that several rows have, if it is a passage or longer."""
+    copied = checkpointed(texts.groupBy("text_key").agg(F.count("*").alias("n")).where("n > 1").select("text_key"))
+    return texts.join(copied, "text_key").mapInArrow(_whole, SPANS).where(F.col("end") >= how.words).distinct()
+
+
+def _wanted(dense: DataFrame, spans: DataFrame, how: Passage) -> DataFrame:
+    """(a, value): the shingles to look up for what the ``spans`` leave open of each text a."""
+    covered = spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return checkpointed(dense.drop("windows").join(covered, "text_key", "left").mapInArrow(_open(how), OPEN))
+
+
+def _repeated_spans(texts: DataFrame, how: Passage) -> DataFrame:
+    """(text_key, start, end) of every passage that a different text has too; spans may overlap."""
+    dense = _dense_texts(texts, how)
     windows = dense.select(F.col("text_key").alias("a"), "size", F.inline("windows"))
     centres = windows.groupBy("value").agg(F.max(F.struct("weight", -F.col("size"), "a")).alias("centre"))
     pairs = windows.join(centres, "value").select("a", F.col("centre.a").alias("b")).where("a <> b")
-    pairs = checkpointed(pairs.distinct())
-    spans = checkpointed(_merged(_spans(dense, pairs, how)))
+    spans = checkpointed(_merged(_spans(dense, checkpointed(pairs.distinct()), how)))
 
-    covered = spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    wanted = dense.drop("windows").join(covered, "text_key", "left").mapInArrow(_open(how), OPEN)
     members = dense.select(F.col("text_key").alias("b"), F.explode(F.array_distinct("value")).alias("value"))
-    more = wanted.join(members, "value").where("a <> b")
+    wanted = _wanted(dense, spans, how)
+    some = members.join(wanted.select("value").distinct(), "value", "left_semi").groupBy("value").agg(F.min("b").alias("b"))
+    pairs = checkpointed(wanted.join(some, "value").where("a <> b").select("a", "b").distinct())
+    spans = checkpointed(_merged(spans.unionByName(_spans(dense, pairs, how))))
+
+    left = dense.join(wanted.select(F.col("a").alias("text_key")).distinct(), "text_key", "left_semi")
+    more = _wanted(left, spans, how).join(members, "value").where("a <> b")
     more = checkpointed(more.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    return spans.unionByName(_spans(dense, more, how))
 
-    copied = keyed.groupBy("text_key").agg(F.count("*").alias("n")).where("n > 1")
-    whole = values.groupBy("text_key").agg(F.max("size").alias("end")).join(copied, "text_key")
-    spans = spans.unionByName(_spans(dense, more, how)).unionByName(whole.select("text_key", F.lit(0).alias("start"), "end"))
-    return keyed.select("doc_id", "text_key").join(_merged(spans), "text_key").select("doc_id", "start", "end")
+
+def find_repeated_passages(docs: DataFrame, how: Passage = Passage()) -> DataFrame:
+    """(doc_id, start, end) in words, end exclusive: every passage of ``docs`` that another document has too."""
+    keyed = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    with brief_shuffles(docs.sparkSession):
+        texts = keyed.select("text_key", "text")
+        spans = checkpointed(_merged(_repeated_spans(texts, how).unionByName(_copies(texts, how))))
+    return keyed.select("doc_id", "text_key").join(spans, "text_key").select("doc_id", "start", "end")
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

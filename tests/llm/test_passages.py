@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from bazaar.llm.passages import compact_windows, find_repeated_passages
+from bazaar.llm.passages import _shared, compact_windows, find_repeated_passages
 from tests.llm.rows import ODD_TEXTS
 
 
@@ -133,3 +133,19 @@ def test_similar_passages_at_the_threshold_are_all_found(spark):
         rows += [(2 * i, " ".join(passage)), (2 * i + 1, " ".join([*passage[:25], "changed", *passage[26:]]))]
     found = find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(map(tuple, found.collect())) == [(i, 0, 50) for i in range(800)]
+
+
+def test_shared_shingles_are_found_with_one_shuffle(spark):
+    rows = spark.createDataFrame([(1, 7, 0), (1, 7, 3), (2, 7, 5), (1, 8, 1), (1, 8, 2), (3, 9, 0)], "text_key long, value long, at int")
+    shared = _shared(rows)
+    plan = shared._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert sorted((r.text_key, r.value, r.at, r.n) for r in shared.collect()) == [(1, 7, 0, 3), (1, 7, 3, 3), (2, 7, 5, 3)]
+
+
+def test_a_search_leaves_the_session_as_it_was(spark):
+    before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    text = " ".join(f"w{i}" for i in range(60))
+    found = find_repeated_passages(spark.createDataFrame([(1, text), (2, text + " end")], "doc_id long, text string"))
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, found.collect())) == [(1, 0, 60), (2, 0, 60)]
