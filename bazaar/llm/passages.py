@@ -17,7 +17,10 @@ similar if at least `Passage.common` shingles of each also stand in the other.
    That text has a shingle just before the word and one just after it, and of the shared
    shingles of a passage around it lacks only a few. So the rarest of these are looked
    up. First, one of the texts that have such a shingle stands for all, which is enough in
-   a group of near copies. For words still not covered, every text that has one is compared.
+   a group of near copies. For words still not covered, every text that has one counts. Most
+   of these share only a phrase, so 15 bits of each shingle show first which words each can
+   repeat in a whole passage. The one that can repeat most from a word on is compared, then
+   all that can repeat words still not covered.
 5. A comparison needs only the shared shingles of both texts. A word is repeated if it lies
    in a stretch of `Passage.words` words with nearly all of its shingles in the other
    text, and the other text has such a stretch too.
@@ -47,7 +50,8 @@ SAMPLE = (1 << 64) // 3  # shingles with smaller hashes are looked up first
 VALUES = "text_key long, value long"
 PLACES = "text_key long, size int, at int, value long"
 DENSE = "text_key long, size int, at array<int>, value array<long>, n array<int>, windows array<struct<value: long, weight: long>>"
-OPEN = "a long, value long"
+OPEN = "a long, wanted array<long>, marks array<short>"
+POSSIBLE = "a long, b long, start int, end int"
 SPANS = "text_key long, start int, end int"
 
 
@@ -240,10 +244,10 @@ def _dense(how: Passage):
     return run
 
 
-def open_places(at: np.ndarray, n: np.ndarray, size: int, begin: int, end: int, how: Passage) -> np.ndarray:
+def open_places(at: np.ndarray, n: np.ndarray, size: int, begin: int, end: int, how: Passage) -> tuple[np.ndarray, np.ndarray]:
     """Those of a text's places ``at`` of which any text has one that repeats a word from ``begin`` up to ``end``.
 
-    Of two choices, the one whose shingles stand in fewer places, by ``n``:
+    With them comes whether each word of the text is such a word. Of two choices, the one whose shingles stand in fewer places, by ``n``:
 
     1. Such a text has a shingle that begins at the word or before and one that ends at it or
        after, no further away than two passages side by side may lack shingles. Those on one
@@ -268,32 +272,78 @@ def open_places(at: np.ndarray, n: np.ndarray, size: int, begin: int, end: int,
     lacking = how.shingles - (shared[how.shingles :] - shared[: -how.shingles])
     windows = (lacking <= how.own) & (opened[how.words :] > opened[: -how.words])
     if not windows.any():
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(size, bool)
     rarest = first_shingles(order, windows, how, lacking)[at]
-    return np.flatnonzero(min(beside, rarest, key=lambda held: n[held].sum()))
+    held = min(beside, rarest, key=lambda held: n[held].sum())
+    return np.flatnonzero(held), is_open & _inside(windows, how.words)
+
+
+def open_marks(at: np.ndarray, value: np.ndarray, is_open: np.ndarray, how: Passage) -> np.ndarray:
+    """15 bits of the shingle at each word, and one that tells if the word is open, as far from open words as passages side by side reach."""
+    marks = np.zeros(len(is_open), np.int16)
+    marks[at] = value >> 49 << 1
+    near = np.pad(is_open, 2 * how.words)
+    return (marks | is_open)[_slide(near, len(near) - len(is_open) + 1, np.maximum)]
 
 
 def _open(how: Passage):
-    """For mapInArrow: the shingles to look up for words in dense places outside the ``spans`` found so far."""
+    """For mapInArrow: the shingles to look up for words in dense places outside the ``spans`` found so far, and their marks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(np.zeros(0, np.int64),) * 2]
+            rows = []
             for text_key, size, at, value, n, spans in zip(*(batch.column(c) for c in ("text_key", "size", "at", "value", "n", "spans"))):
                 at, value, n = (column.values.to_numpy() for column in (at, value, n))
                 size, spans = size.as_py(), sorted((span["start"], span["end"]) for span in spans.as_py() or [])
-                for begin, end in zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), size]):
-                    if begin < end:
-                        values = np.unique(value[open_places(at, n, size, begin, end, how)])
-                        found.append((np.full(len(values), text_key.as_py()), values))
-            a, value = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(value)], ["a", "value"])
+                found = [open_places(at, n, size, begin, end, how)
+                         for begin, end in zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), size]) if begin < end]
+                if any(len(places) for places, _ in found):
+                    places, is_open = zip(*found)
+                    marks = open_marks(at, value, np.logical_or.reduce(is_open), how)
+                    rows.append((text_key.as_py(), np.unique(value[np.concatenate(places)]), marks))
+            columns = list(zip(*rows)) or [[], [], []]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int16())))], ["a", "wanted", "marks"])
 
     return run
 
 
-def repeated_spans(at: np.ndarray, size: int, how: Passage) -> list[tuple[int, int]]:
-    """Word spans of a text of ``size`` words whose passages have nearly all shingles among ``at``, those of the other text."""
+def possible_runs(marks: np.ndarray, known: np.ndarray, how: Passage) -> list[tuple[int, int]]:
+    """Runs of open words in ``marks`` that a text can repeat if it has the shingles whose 15 bits are ``known``."""
+    at = np.flatnonzero(known[marks >> 1])
+    runs = []
+    for start, end in repeated_spans(at, len(marks), how, least=0):
+        word = start + np.flatnonzero(marks[start:end] & 1)
+        first = np.flatnonzero(np.diff(word, prepend=-2) > 1)
+        runs += zip(word[first].tolist(), (word[np.append(first[1:], len(word)) - 1] + 1).tolist()) if len(word) else []
+    return runs
+
+
+def _possible(how: Passage):
+    """For mapInArrow: the open words of a, by their place among its marks, that the text b of each pair can repeat."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(1 << 15, bool)  # negative marks count from its end
+        for batch in batches:
+            columns = [batch.column(c) for c in ("marks", "marks_b")]
+            (one, begin_a), (other, begin_b) = ((c.values.to_numpy(), c.offsets.to_numpy().tolist()) for c in columns)
+            rows = []
+            for i in range(batch.num_rows):
+                others = other[begin_b[i] : begin_b[i + 1]]
+                known[others] = True
+                rows += [(i, *found) for found in possible_runs(one[begin_a[i] : begin_a[i + 1]], known, how)]
+                known[others] = False
+            row, start, end = (pa.array(c, pa.int32()) for c in list(zip(*rows)) or [[], [], []])
+            yield pa.RecordBatch.from_arrays([batch.column("a").take(row), batch.column("b").take(row), start, end], ["a", "b", "start", "end"])
+
+    return run
+
+
+def repeated_spans(at: np.ndarray, size: int, how: Passage, least: int | None = None) -> list[tuple[int, int]]:
+    """Word spans of a text of ``size`` words whose passages have nearly all shingles among ``at``, those of the other text.
+
+    They have at least as many words as a passage, or ``least``.
+    """
     first, last = at[: max(0, len(at) - how.common + 1)], at[how.common - 1 :]
     near = last - first < how.shingles
     if not near.any():
@@ -304,7 +354,7 @@ def repeated_spans(at: np.ndarray, size: int, how: Passage) -> list[tuple[int, i
     for i, j in zip(np.append(0, breaks + 1), np.append(breaks, len(low) - 1)):
         held = at[np.searchsorted(at, low[i]) : np.searchsorted(at, high[j] + how.shingles)]
         start, end = int(held[0]), int(held[-1] + how.width)
-        if end - start >= how.words:
+        if end - start >= (how.words if least is None else least):
             spans.append((start, end))
     return spans
 
@@ -389,11 +439,18 @@ def _copies(texts: DataFrame, how: Passage) -> DataFrame:
 
 
 def _wanted(dense: DataFrame, spans: DataFrame, how: Passage) -> DataFrame:
-    """(a, value): the shingles to look up for what the ``spans`` leave open of each text a."""
+    """The columns of OPEN for what the ``spans`` leave open of each text a."""
     covered = spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return checkpointed(dense.drop("windows").join(covered, "text_key", "left").mapInArrow(_open(how), OPEN))
 
 
+def _possible_pairs(dense: DataFrame, pairs: DataFrame, wanted: DataFrame, how: Passage) -> DataFrame:
+    """The columns of POSSIBLE for the ``pairs`` whose text b can repeat what is open of a."""
+    marks = F.transform("value", lambda value: F.shiftright(value, 49).cast("short"))  # as in open_marks
+    others = dense.select(F.col("text_key").alias("b"), marks.alias("marks_b"))
+    return checkpointed(pairs.join(wanted.select("a", "marks"), "a").join(others, "b").mapInArrow(_possible(how), POSSIBLE))
+
+
 def _repeated_spans(texts: DataFrame, how: Passage) -> DataFrame:
     """(text_key, start, end) of every passage that a different text has too; spans may overlap."""
     dense = _dense_texts(texts, how)
@@ -403,15 +460,21 @@ def _repeated_spans(texts: DataFrame, how: Passage) -> DataFrame:
     spans = checkpointed(_merged(_spans(dense, checkpointed(pairs.distinct()), how)))
 
     members = dense.select(F.col("text_key").alias("b"), F.explode(F.array_distinct("value")).alias("value"))
-    wanted = _wanted(dense, spans, how)
+    wanted = _wanted(dense, spans, how).select("a", F.explode("wanted").alias("value"))
     some = members.join(wanted.select("value").distinct(), "value", "left_semi").groupBy("value").agg(F.min("b").alias("b"))
     pairs = checkpointed(wanted.join(some, "value").where("a <> b").select("a", "b").distinct())
     spans = checkpointed(_merged(spans.unionByName(_spans(dense, pairs, how))))
 
     left = dense.join(wanted.select(F.col("a").alias("text_key")).distinct(), "text_key", "left_semi")
-    more = _wanted(left, spans, how).join(members, "value").where("a <> b")
-    more = checkpointed(more.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    return spans.unionByName(_spans(dense, more, how))
+    wanted = _wanted(left, spans, how)
+    pairs = wanted.select("a", F.explode("wanted").alias("value")).join(members, "value").where("a <> b").select("a", "b").distinct()
+    possible = _possible_pairs(dense, pairs, wanted, how)
+    longest = possible.groupBy("a", "start").agg(F.max(F.struct("end", "b")).alias("longest"))
+    longest = checkpointed(longest.select("a", "longest.b").distinct())
+    spans = checkpointed(_merged(spans.unionByName(_spans(dense, longest, how))))
+    pairs = possible.select("a", "b").distinct().join(longest, ["a", "b"], "left_anti")
+    pairs = _possible_pairs(dense, pairs, _wanted(left, spans, how), how).select("a", "b").distinct()
+    return spans.unionByName(_spans(dense, checkpointed(pairs), how))
 
 
 def find_repeated_passages(docs: DataFrame, how: Passage = Passage()) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from bazaar.llm import passages
 from bazaar.llm.passages import _shared, compact_windows, find_repeated_passages
 from tests.llm.rows import ODD_TEXTS
 
@@ -135,6 +136,24 @@ def test_similar_passages_at_the_threshold_are_all_found(spark):
     assert sorted(map(tuple, found.collect())) == [(i, 0, 50) for i in range(800)]
 
 
+def test_texts_that_share_only_a_sentence_are_not_compared(spark, monkeypatch):
+    rng = random.Random(7)
+    sentences = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(44)) for _ in range(20)]
+    texts = {i: " ".join(rng.sample(sentences, 3)) for i in range(100)}
+    compared = []
+
+    def counted(dense, pairs, how, spans=passages._spans):
+        compared.append(pairs.count())
+        return spans(dense, pairs, how)
+
+    monkeypatch.setattr(passages, "_spans", counted)
+    found = find_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    words = {(r.doc_id, k) for r in found for k in range(r.start, r.end)}
+    want = common_passages(texts)
+    assert want and not want - words
+    assert sum(compared[2:]) < 200, compared  # some 2,000 pairs share a sentence
+
+
 def test_shared_shingles_are_found_with_one_shuffle(spark):
     rows = spark.createDataFrame([(1, 7, 0), (1, 7, 3), (2, 7, 5), (1, 8, 1), (1, 8, 2), (3, 9, 0)], "text_key long, value long, at int")
     shared = _shared(rows)
